@@ -63,12 +63,12 @@ def _build_marts(inputs: TripInputs, layers: Layers, baseline_year: int, current
         inputs._memo[key] = built[name]
     run_check_suite(inputs, layers)
     trips, zones = inputs.trips(), inputs.zones
-    built["monthly_trips_by_industry"] = refresh.truncate_reload(
-        layers,
-        reports.monthly_trips_by_industry(trips, zones, built["dim_industry_type"], baseline_year, current_year),
-        REPORTING,
-        "monthly_trips_by_industry",
+    industry = reports.monthly_trips_by_industry(
+        trips, zones, built["dim_industry_type"], baseline_year, current_year
     )
+    built["monthly_trips_by_industry"] = refresh.truncate_reload(
+        layers, industry, REPORTING, "monthly_trips_by_industry", ["yearmonth"]
+    ).select(*industry.columns)
     monthly = reports.monthly_trips_by_zone_pair(trips, zones)
     refresh.replace_range(layers, monthly, REPORTING, "monthly_trips_by_zone_pair", "yearmonth", *REPLACED_RANGE)
     built["monthly_trips_by_zone_pair"] = layers.read(REPORTING, "monthly_trips_by_zone_pair")

@@ -59,14 +59,33 @@ def delete_partitions(layers: Layers, layer: str, name: str, column: str, values
     layers.spark.catalog.dropTempView("_tripmart_no_rows")
 
 
-def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool) -> None:
+OVERWRITE_MODE_CONF = "spark.sql.sources.partitionOverwriteMode"
+
+
+def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool, mode: str = "dynamic") -> None:
+    """Insert ``df`` by position into ``layer.name``.
+
+    With ``mode="dynamic"`` an overwrite replaces only the partitions ``df``
+    has rows for; with ``"static"`` it replaces the whole table.
+    ``insertInto`` ignores writer options, so the mode is set in the session
+    for the length of this one write.
+    """
     fq = _fq(layer, name)
     cols = layers.spark.table(fq).columns
-    (
-        df.select(*cols)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(fq.replace("`", ""), overwrite=overwrite)
-    )
+    conf = layers.spark.conf
+    before = conf.get(OVERWRITE_MODE_CONF, None)
+    conf.set(OVERWRITE_MODE_CONF, mode)
+    try:
+        df.select(*cols).write.insertInto(fq.replace("`", ""), overwrite=overwrite)
+    finally:
+        if before is None:
+            conf.unset(OVERWRITE_MODE_CONF)
+        else:
+            conf.set(OVERWRITE_MODE_CONF, before)
+
+
+def insert_rows(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool, mode: str = "dynamic") -> None:
+    _insert(layers, df, layer, name, overwrite, mode)
 
 
 def replace_range(
@@ -99,6 +118,19 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise RefreshError(f"source repeats a key of {list(keys)}")
 
 
+def partition_columns(layers: Layers, layer: str, name: str) -> list[str]:
+    cols = layers.spark.catalog.listColumns(f"{layer_name(layer)}.{name}")
+    return [c.name for c in cols if c.isPartition]
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def merge_by_key(
     layers: Layers, source: DataFrame, layer: str, name: str, keys: Sequence[str], partition_column: str
 ) -> DataFrame:
@@ -118,15 +150,38 @@ def merge_by_key(
     missing = [k for k in keys if k not in target.columns]
     if missing:
         raise RefreshError(f"unknown key columns in target: {missing}")
+    if partition_column not in partition_columns(layers, layer, name):
+        # An unpartitioned target is rewritten whole, as a new version.
+        kept = target.join(source.select(*keys), _null_safe_on(target, source, keys), "left_anti")
+        merged = kept.unionByName(source.select(*target.columns))
+        checkpoint_dir(layers.spark)
+        return layers.publish_table(merged.checkpoint(eager=True), layer, name, [partition_column])
     touched = source.select(partition_column).distinct()
     in_touched = target.join(touched, partition_column, "left_semi")
-    cond = None
-    for k in keys:
-        c = in_touched[k].eqNullSafe(source[k])
-        cond = c if cond is None else cond & c
-    kept = in_touched.join(source, cond, "left_anti")
+    kept = in_touched.join(source, _null_safe_on(in_touched, source, keys), "left_anti")
     checkpoint_dir(layers.spark)
     merged = kept.unionByName(source.select(*target.columns)).checkpoint(eager=True)
     _insert(layers, merged, layer, name, overwrite=True)
     layers.spark.catalog.refreshTable(f"{layer_name(layer)}.{name}")
     return layers.read(layer, name)
+
+
+def overwrite_partitions(layers: Layers, df: DataFrame, layer: str, name: str, column: str) -> DataFrame:
+    """Write ``df`` into ``layer.name`` replacing only the ``column`` partitions it has rows for.
+
+    A missing table is created partitioned by ``column``.  An existing table
+    that is not partitioned that way is rewritten whole as a new version:
+    its rows outside the new partitions plus ``df``.  ``df`` must not read
+    the partitions it replaces (checkpoint it first if it does).
+    """
+    if not layers.exists(layer, name):
+        return layers.publish_table(df, layer, name, [column])
+    if column in partition_columns(layers, layer, name):
+        _insert(layers, df, layer, name, overwrite=True)
+        layers.spark.catalog.refreshTable(f"{layer_name(layer)}.{name}")
+        return layers.read(layer, name)
+    target = layers.read(layer, name)
+    kept = target.join(df.select(column).distinct(), column, "left_anti")
+    checkpoint_dir(layers.spark)
+    merged = kept.unionByName(df.select(*target.columns)).checkpoint(eager=True)
+    return layers.publish_table(merged, layer, name, [column])

@@ -72,13 +72,9 @@ def load_day_partitioned(layers: Layers, rows: DataFrame, service: str, layer: s
     spec = SERVICES[service]
     fq = create_raw_table(layers, service, layer)
     with_day = rows.withColumn("pickup_date", F.to_date(F.col(spec.pickup)))
-    cols = layers.spark.table(fq).columns
-    (
-        with_day.repartition("pickup_date")
-        .select(*cols)
-        .write.option("partitionOverwriteMode", "static")
-        .insertInto(fq.replace("`", ""), overwrite=True)
-    )
+    from ..operators.refresh import insert_rows
+
+    insert_rows(layers, with_day.repartition("pickup_date"), layer, spec.raw_table, overwrite=True, mode="static")
     return layers.spark.table(fq)
 
 
