@@ -35,14 +35,12 @@ def dim_industry_type(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 def fact_metered_trips(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Valid yellow and green trips with keys and measures, partitioned by file month."""
     inputs = TripInputs(spark, data_dir, as_of)
-    return Layers(spark).publish_table(
-        inputs.fact_metered(), WAREHOUSE, "fact_metered_trips", partition_by=["yearmonth"]
-    )
+    fact = inputs.fact_metered()
+    return Layers(spark).publish_table(fact, WAREHOUSE, "fact_metered_trips", ["yearmonth"]).select(*fact.columns)
 
 
 def fact_for_hire_trips(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Valid FHV and FHVHV trips with keys, partitioned by file month."""
     inputs = TripInputs(spark, data_dir, as_of)
-    return Layers(spark).publish_table(
-        inputs.fact_for_hire(), WAREHOUSE, "fact_for_hire_trips", partition_by=["yearmonth"]
-    )
+    fact = inputs.fact_for_hire()
+    return Layers(spark).publish_table(fact, WAREHOUSE, "fact_for_hire_trips", ["yearmonth"]).select(*fact.columns)
