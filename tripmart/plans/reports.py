@@ -43,9 +43,11 @@ def monthly_trips_by_industry(
 ) -> DataFrame:
     """Per current-year month and industry: trips, baseline trips, ratio, minutes, city dropoffs.
 
-    One conditional aggregation over both years counts trips and city
-    dropoffs together; the baseline is then aligned on month number.  Months
-    with no baseline or no city dropoff give no row.
+    One pass: trips of both years are grouped by (month number, industry) with
+    conditional sums for the current count, the baseline count and the
+    current city dropoffs, so the trips are read and shuffled once and no
+    self-join is needed.  A month with no current trip, no baseline trip or
+    no city dropoff gives no row.
     """
     city_ids = (
         zones.where(F.col("borough").isin(*CITY_BOROUGHS))
@@ -54,25 +56,21 @@ def monthly_trips_by_industry(
         .withColumn("is_city", F.lit(True))
     )
     scoped = filter_periods(trips, [year_range(baseline_year), year_range(current_year)])
+    is_current = year_of("yearmonth") == current_year
     counted = (
         scoped.join(bounded_broadcast(city_ids), "dropoff_locationid", "left")
-        .groupBy("yearmonth", "industry_type_id")
+        .groupBy(month_of("yearmonth").alias("month"), "industry_type_id")
         .agg(
-            F.sum("trip_count").alias("trip_count"),
-            F.sum(F.when(F.col("is_city"), F.col("trip_count")).otherwise(0)).alias("nyc_dropoff_trip"),
+            F.sum(F.when(is_current, F.col("trip_count")).otherwise(0)).alias("trip_count"),
+            F.sum(F.when(~is_current, F.col("trip_count")).otherwise(0)).alias("prepan_count"),
+            F.sum(F.when(is_current & F.col("is_city"), F.col("trip_count")).otherwise(0)).alias("nyc_dropoff_trip"),
         )
+        .where((F.col("trip_count") > 0) & (F.col("prepan_count") > 0) & (F.col("nyc_dropoff_trip") > 0))
+        .withColumn("yearmonth", (F.lit(current_year * 100) + F.col("month")).cast("long"))
     )
-    current = counted.where(year_of("yearmonth") == current_year).withColumn("month", month_of("yearmonth"))
-    baseline = counted.where(year_of("yearmonth") == baseline_year).select(
-        month_of("yearmonth").alias("month"), "industry_type_id", F.col("trip_count").alias("prepan_count")
-    )
-    out = (
-        current.where(F.col("nyc_dropoff_trip") > 0)
-        .join(baseline, ["month", "industry_type_id"], "inner")
-        .join(bounded_broadcast(industries), "industry_type_id", "inner")
-    )
+    out = counted.join(bounded_broadcast(industries), "industry_type_id", "inner")
     return out.select(
-        F.col("yearmonth").cast("long").alias("yearmonth"),
+        "yearmonth",
         "industry_type",
         F.col("trip_count").cast("long").alias("trip_count"),
         F.col("prepan_count").cast("long").alias("prepan_count"),
