@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import analytics
+from ..plans import analytics, flow_rank
 from ..plans.context import TripInputs
 
 
@@ -108,3 +108,9 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, as_of=None) ->
 def approx_top_zone_pairs(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The twenty heaviest location pairs per service."""
     return analytics.approx_top_zone_pairs(TripInputs(spark, data_dir, as_of))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Stationary share of a damped random walk over the pickup-to-dropoff trip graph."""
+    inputs = TripInputs(spark, data_dir, as_of)
+    return flow_rank.zone_flow_rank(inputs.trips(), inputs.raw_zones)
