@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.layers import Layers, layer_name
+from ..sources.layers import Layers, layer_name, rebalanced
 from ..session import checkpoint_dir
 
 
@@ -76,7 +76,9 @@ def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: boo
     before = conf.get(OVERWRITE_MODE_CONF, None)
     conf.set(OVERWRITE_MODE_CONF, mode)
     try:
-        df.select(*cols).write.insertInto(fq.replace("`", ""), overwrite=overwrite)
+        parts = partition_columns(layers, layer, name)
+        rows = rebalanced(df.select(*cols), parts) if parts else df.select(*cols)
+        rows.write.insertInto(fq.replace("`", ""), overwrite=overwrite)
     finally:
         if before is None:
             conf.unset(OVERWRITE_MODE_CONF)

@@ -58,6 +58,8 @@ class Layers:
         parts = list(partition_by)
         schema = _with_parts_last(df, parts).schema
         path = self.version_path(db, name)
+        if parts:
+            df = rebalanced(df, parts)
         writer = df.write.mode("errorifexists").format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -91,6 +93,20 @@ class Layers:
         return self.spark.table(name)
 
 
+def rebalanced(df: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    With adaptive execution on, the ``rebalance`` hint splits a large
+    partition value (a busy month or day) over several tasks and merges small
+    ones, so each partition folder gets a few well-sized files instead of one
+    file per task, and no single task writes a whole month.  Without adaptive
+    execution the rows are written as they are.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") != "true":
+        return df
+    return df.hint("rebalance", *parts)
+
+
 def _with_parts_last(df: DataFrame, parts: list) -> DataFrame:
     rest = [c for c in df.columns if c not in parts]
     return df.select(*rest, *parts)

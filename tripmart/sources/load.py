@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..services import SERVICE_ORDER, SERVICES
-from .layers import Layers
+from .layers import Layers, rebalanced
 from .raw import read_raw_trips
 
 RAW_LAYER = "base"
@@ -66,15 +66,15 @@ def create_raw_table(layers: Layers, service: str, layer: str = RAW_LAYER) -> st
 def load_day_partitioned(layers: Layers, rows: DataFrame, service: str, layer: str = RAW_LAYER) -> DataFrame:
     """Replace the raw table's contents with ``rows``, one partition per pickup day.
 
-    Rows are shuffled by day so each day lands in few files; NULL pickups go
-    to the default (NULL) partition.
+    Rows are grouped by day (split over several tasks for a busy day) so each
+    day lands in few files; NULL pickups go to the default (NULL) partition.
     """
     spec = SERVICES[service]
     fq = create_raw_table(layers, service, layer)
     with_day = rows.withColumn("pickup_date", F.to_date(F.col(spec.pickup)))
     from ..operators.refresh import insert_rows
 
-    insert_rows(layers, with_day.repartition("pickup_date"), layer, spec.raw_table, overwrite=True, mode="static")
+    insert_rows(layers, rebalanced(with_day, ["pickup_date"]), layer, spec.raw_table, overwrite=True, mode="static")
     return layers.spark.table(fq)
 
 
