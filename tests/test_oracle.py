@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tripmart.jobs import report_jobs, staging_jobs
+from tripmart.jobs import analysis_jobs, report_jobs, staging_jobs
 from tripmart.jobs.pipeline_jobs import full_warehouse_build
 from tripmart.plans import oracle
 
@@ -21,6 +21,24 @@ JOBS = {
     "monthly_trips_by_zone_pair": report_jobs.monthly_trips_by_zone_pair,
     "yearly_trips_by_zone_pair": report_jobs.yearly_trips_by_zone_pair,
 }
+for _name in (
+    "dedup_audit_by_month",
+    "late_arrival_counts",
+    "quarantine_rate_by_month",
+    "rule_violation_counts",
+    "unmatched_zone_ids",
+    "monthly_fare_totals_by_industry",
+    "hourly_pickup_profile",
+    "borough_flow_matrix",
+    "busiest_pickup_zones",
+    "zone_pair_yoy_change",
+    "trip_duration_stats_by_industry",
+    "zone_label_collisions",
+    "airport_trips_by_month",
+    "payment_mix_by_month",
+    "base_activity_by_month",
+):
+    JOBS[_name] = getattr(analysis_jobs, _name)
 for _s in ("yellow", "green", "fhv", "fhvhv"):
     for _kind in ("stage", "tag", "valid", "quarantine"):
         _name = f"{_kind}_{_s}_trips"
