@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tripmart.jobs import analysis_jobs, report_jobs, staging_jobs
+from tripmart.jobs import analysis_jobs, report_jobs, staging_jobs, warehouse_jobs
 from tripmart.jobs.pipeline_jobs import full_warehouse_build
 from tripmart.plans import oracle
 
@@ -39,6 +39,8 @@ for _name in (
     "base_activity_by_month",
 ):
     JOBS[_name] = getattr(analysis_jobs, _name)
+for _name in ("dim_datetime", "dim_trip_status", "dim_base_num_sr", "fact_metered_trips", "fact_for_hire_trips"):
+    JOBS[_name] = getattr(warehouse_jobs, _name)
 for _s in ("yellow", "green", "fhv", "fhvhv"):
     for _kind in ("stage", "tag", "valid", "quarantine"):
         _name = f"{_kind}_{_s}_trips"
