@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tripmart.jobs import analysis_jobs, report_jobs, staging_jobs, warehouse_jobs
+from tripmart.jobs import analysis_jobs, check_jobs, report_jobs, staging_jobs, warehouse_jobs
 from tripmart.jobs.pipeline_jobs import full_warehouse_build
 from tripmart.plans import oracle
 
@@ -37,8 +37,12 @@ for _name in (
     "airport_trips_by_month",
     "payment_mix_by_month",
     "base_activity_by_month",
+    "base_number_variants",
+    "zone_pair_report_reconciliation",
+    "approx_top_zone_pairs",
 ):
     JOBS[_name] = getattr(analysis_jobs, _name)
+JOBS["check_raw_row_counts"] = check_jobs.check_raw_row_counts
 for _name in ("dim_datetime", "dim_trip_status", "dim_base_num_sr", "fact_metered_trips", "fact_for_hire_trips"):
     JOBS[_name] = getattr(warehouse_jobs, _name)
 for _s in ("yellow", "green", "fhv", "fhvhv"):
