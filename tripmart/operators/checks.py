@@ -33,6 +33,12 @@ def check_not_null(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
+def parent_keys(parent: DataFrame, field: str, small_parent: bool = True) -> DataFrame:
+    """Distinct key values of a parent, marked for broadcast if proven small."""
+    keys = parent.select(F.col(field).alias("_value")).distinct()
+    return bounded_broadcast(keys) if small_parent else keys
+
+
 def check_relationship(
     child: DataFrame,
     table: str,
@@ -42,17 +48,19 @@ def check_relationship(
     field: str,
     severity: str = "warn",
     small_parent: bool = True,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no ``parent.field``.
 
     The child is first reduced to one row per value (partial aggregation),
     so the anti join only sees distinct keys.  Small parents are broadcast
     after a size check; a parent that grows with the data is shuffled.
+    ``keys`` (from ``parent_keys``) lets several checks share one prepared
+    key set and its size check.
     """
     values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).count()
-    keys = parent.select(F.col(field).alias("_value")).distinct()
-    if small_parent:
-        keys = bounded_broadcast(keys)
+    if keys is None:
+        keys = parent_keys(parent, field, small_parent)
     orphans = values.join(keys, "_value", "left_anti")
     return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("orphan_rows")).select(
         F.lit(table).alias("table_name"),

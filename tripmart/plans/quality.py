@@ -52,13 +52,16 @@ def fact_relationships(inputs: TripInputs) -> DataFrame:
         ("dropoff_datetime_id", "dim_datetime"),
         ("industry_type_id", "dim_industry_type"),
     ]
+    prepared = {name: checks.parent_keys(pdf, field, small) for name, (pdf, field, small) in dims.items()}
     for table, fact, own in (
         ("fact_metered_trips", inputs.fact_metered(), ("trip_status_id", "dim_trip_status")),
         ("fact_for_hire_trips", inputs.fact_for_hire(), ("base_num_sr_id", "dim_base_num_sr")),
     ):
         for column, parent in plan + [own]:
             pdf, field, small = dims[parent]
-            out.append(checks.check_relationship(fact, table, column, pdf, parent, field, "warn", small))
+            out.append(
+                checks.check_relationship(fact, table, column, pdf, parent, field, "warn", small, prepared[parent])
+            )
     return checks.union_all(out)
 
 
