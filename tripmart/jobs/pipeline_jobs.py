@@ -10,7 +10,6 @@ from ..plans.context import TripInputs
 from ..services import SERVICE_ORDER
 from ..sources.layers import REPORTING, STAGING, WAREHOUSE, Layers, layer_name
 from .check_jobs import run_check_suite
-from .report_jobs import REPLACED_RANGE
 from .staging_jobs import split_service
 
 
@@ -20,8 +19,8 @@ def _stage_all(inputs: TripInputs, layers: Layers) -> dict:
     counts = {}
     stored = {}
     for s in SERVICE_ORDER:
-        layers.publish_view(inputs.staged(s), STAGING, f"stage_{s}_trips")
         valid, bad, n = split_service(inputs, s, layers)
+        layers.publish_view(inputs.staged(s), STAGING, f"stage_{s}_trips", source=f"tag_{s}_trips")
         stored[s] = valid
         counts[s] = n
     return stored, counts
@@ -69,9 +68,9 @@ def _build_marts(inputs: TripInputs, layers: Layers, baseline_year: int, current
     built["monthly_trips_by_industry"] = refresh.truncate_reload(
         layers, industry, REPORTING, "monthly_trips_by_industry", ["yearmonth"]
     ).select(*industry.columns)
-    monthly = reports.monthly_trips_by_zone_pair(trips, zones)
-    refresh.replace_range(layers, monthly, REPORTING, "monthly_trips_by_zone_pair", "yearmonth", *REPLACED_RANGE)
-    built["monthly_trips_by_zone_pair"] = layers.read(REPORTING, "monthly_trips_by_zone_pair")
+    built["monthly_trips_by_zone_pair"] = refresh.truncate_reload(
+        layers, reports.monthly_trips_by_zone_pair(trips, zones), REPORTING, "monthly_trips_by_zone_pair", ["yearmonth"]
+    )
     built["yearly_trips_by_zone_pair"] = refresh.truncate_reload(
         layers, reports.yearly_trips_by_zone_pair(trips, zones), REPORTING, "yearly_trips_by_zone_pair"
     )
@@ -86,10 +85,7 @@ def run_marts_layer(
     inputs = TripInputs(spark, data_dir, as_of, layers=layers)
     valid, _ = _stage_all(inputs, layers)
     built = _build_marts(StoredInputs(inputs, valid), layers, baseline_year, current_year)
-    monthly_rows = reports.monthly_trips_by_zone_pair(
-        StoredInputs(inputs, valid).trips(), inputs.zones
-    ).count()
-    rows = [(name, monthly_rows if name == "monthly_trips_by_zone_pair" else df.count()) for name, df in built.items()]
+    rows = [(name, df.count()) for name, df in built.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -124,8 +120,8 @@ def publish_layer_tables(
     add(st, "stage_zones", "view", layers.publish_view(inputs.zones, st, "stage_zones"))
     valid = {}
     for s in SERVICE_ORDER:
-        add(st, f"stage_{s}_trips", "view", layers.publish_view(inputs.staged(s), st, f"stage_{s}_trips"))
         tagged = layers.publish_table(inputs.tagged(s), st, f"tag_{s}_trips")
+        add(st, f"stage_{s}_trips", "view", layers.publish_view(inputs.staged(s), st, f"stage_{s}_trips", source=f"tag_{s}_trips"))
         inputs._memo[("tagged", s)] = tagged
         add(st, f"tag_{s}_trips", "table", tagged)
         valid[s] = layers.publish_table(inputs.valid(s), st, f"valid_{s}_trips")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import refresh
 from ..plans import reports
 from ..plans.context import TripInputs
+from ..session import checkpoint_dir
 from ..sources.layers import REPORTING, Layers
 
 # Months the monthly zone-pair report replaces on each load.
@@ -32,7 +33,8 @@ def monthly_trips_by_industry(
 def monthly_trips_by_zone_pair(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Monthly trips per service and zone-label pair; months 202101-202112 replaced, others kept."""
     inputs = TripInputs(spark, data_dir, as_of)
-    report = reports.monthly_trips_by_zone_pair(inputs.trips(), inputs.zones)
+    checkpoint_dir(spark)
+    report = reports.monthly_trips_by_zone_pair(inputs.trips(), inputs.zones).checkpoint()
     refresh.replace_range(
         Layers(spark), report, REPORTING, "monthly_trips_by_zone_pair", "yearmonth", *REPLACED_RANGE
     )

@@ -27,11 +27,13 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage(service: str):
     def job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-        inputs = TripInputs(spark, data_dir, as_of)
-        return Layers(spark).publish_view(inputs.staged(service), STAGING, f"stage_{service}_trips")
+        layers = Layers(spark)
+        inputs = TripInputs(spark, data_dir, as_of, layers=layers)
+        inputs.tagged(service)
+        return layers.publish_view(inputs.staged(service), STAGING, f"stage_{service}_trips", source=f"tag_{service}_trips")
 
     job.__name__ = f"stage_{service}_trips"
-    job.__doc__ = f"Deduplicated, conformed {service} trips with a stable trip id, as a staging view."
+    job.__doc__ = f"Deduplicated, conformed {service} trips with a stable trip id, as a staging view of the tagged trips."
     return job
 
 

@@ -97,10 +97,13 @@ def replace_range(
 
     The load overwrites exactly the partitions ``df`` has rows for, so a rerun
     with the same rows changes nothing; months of the range with no new row
-    are gone, months outside it without new rows are untouched.
+    are gone, months outside it without new rows are untouched.  ``df`` is
+    computed before anything is deleted, so a failure leaves the table as it was.
     """
     if not layers.exists(layer, name):
         return layers.publish_table(df, layer, name, [column])
+    checkpoint_dir(layers.spark)
+    df = df.checkpoint()
     doomed = [v for v in stored_partitions(layers, layer, name, column) if lo <= v <= hi]
     delete_partitions(layers, layer, name, column, doomed)
     _insert(layers, df, layer, name, overwrite=True)
@@ -143,6 +146,8 @@ def merge_by_key(
     the merged rows of those partitions are checkpointed first, because the
     write replaces files the merge reads.
     """
+    checkpoint_dir(layers.spark)
+    source = source.checkpoint()
     check_keys(source, keys)
     if partition_column not in keys:
         raise RefreshError(f"partition column {partition_column} must be part of the key")

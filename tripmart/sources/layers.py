@@ -1,9 +1,8 @@
 """Publish models into layer namespaces (catalog databases).
 
 A table is written to a fresh versioned folder first and only then pointed
-at by its catalog entry (``ALTER TABLE ... SET LOCATION``), so readers see
-either the old or the new version of a model, never a half-written one.
-Views are unmaterialised temporary views named after the model.
+at by its catalog entry, so readers never see a half-written model, nor
+partitions of an earlier version. Views select from stored tables.
 """
 
 from __future__ import annotations
@@ -67,30 +66,38 @@ class Layers:
         return self.point_to(db, name, path, parts, schema)
 
     def point_to(self, layer: str, name: str, path: str, parts: list, schema: T.StructType) -> DataFrame:
-        """Register the folder ``path`` as ``layer.name`` in one catalog step."""
+        """Make ``layer.name`` the table in the folder ``path``, with that folder's partitions only.
+
+        The new version is registered under a name of its own first, so the
+        swap is a drop and a rename in the catalog. The old version's files stay.
+        """
         db = self.ensure(layer)
-        fq = f"`{db}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{db}.{name}"):
-            current_parts = [c.name for c in self.spark.catalog.listColumns(f"{db}.{name}") if c.isPartition]
-            if current_parts == parts and self.spark.table(fq).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {fq} SET LOCATION '{path}'")
-                self.spark.catalog.refreshTable(f"{db}.{name}")
-                if parts:
-                    self.spark.sql(f"ALTER TABLE {fq} RECOVER PARTITIONS")
-                return self.spark.table(fq)
-            self.spark.sql(f"DROP TABLE IF EXISTS {fq}")
+        fq, fresh = f"`{db}`.`{name}`", f"`{db}`.`{name}__{path.rsplit('-', 1)[-1]}`"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        self.spark.sql(f"CREATE TABLE {fq} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
         if parts:
-            self.spark.sql(f"ALTER TABLE {fq} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {fq}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {fq}")
         return self.spark.table(fq)
 
-    def publish_view(self, df: DataFrame, layer: str | None, name: str) -> DataFrame:
-        """Expose ``df`` unmaterialised as a temporary view named ``name``."""
-        self.ensure(layer)
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, df: DataFrame, layer: str | None, name: str, source: str | None = None) -> DataFrame:
+        """Create the view ``layer.name`` with the columns of ``df``, for every session that shares the catalog.
+
+        ``source`` names a stored table of the layer that holds the rows of
+        ``df``. Without one, ``df`` is written to a new folder for the view to read.
+        """
+        db = self.ensure(layer)
+        if source is None:
+            path = self.version_path(db, name)
+            df.write.parquet(path)
+            stored = f"parquet.`{path}`"
+        else:
+            stored = f"`{db}`.`{source}`"
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS SELECT {columns} FROM {stored}")
+        return self.spark.table(f"`{db}`.`{name}`")
 
 
 def rebalanced(df: DataFrame, parts: Sequence[str]) -> DataFrame:

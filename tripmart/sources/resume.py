@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ def list_trip_files(spark: SparkSession, glob: str) -> list[str]:
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The files recorded so far; none if nothing was ever recorded.  Any other failure is raised."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -97,12 +101,15 @@ def resumable_ingest(
         if not accepted:
             continue
         ids = [hashlib.md5(p.encode("utf-8")).hexdigest()[:16] for p in accepted]
-        landed = (
-            spark.read.parquet(landing_dir)
+        counted = (
+            spark.read.schema(rows.schema).parquet(landing_dir)
             .where(F.col("file_id").isin(ids))
             .groupBy("path")
             .agg(F.count(F.lit(1)).cast("long").alias("data_rows"))
         )
+        # A file with a header only has no landed row, but is recorded all the same.
+        files_of_month = spark.createDataFrame([(p,) for p in accepted], "path string")
+        landed = files_of_month.join(counted, "path", "left").select("path", F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"))
         landed.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(ledger_dir)
         if stop_after_months is not None and processed >= stop_after_months:
             raise IngestStopped(f"stopped after month {month}")

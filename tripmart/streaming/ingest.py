@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources.ingest import file_headers, number_lines, parse_trip_lines, report_rejections
 
 OVERWRITE_MODE = "partitionOverwriteMode"
+# Files may be delivered long after they were last written, so none is too old to be read.
+MAX_FILE_AGE = "36500d"
 
 
 def file_id(path_col) -> F.Column:
@@ -48,6 +50,8 @@ class TripFileStream:
         source = (
             self.spark.readStream.format("text")
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", MAX_FILE_AGE)
+            .option("lineSep", "\n")
             .load(glob)
             .select(
                 F.col("_metadata.file_path").alias("file"),
