@@ -136,13 +136,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     returned as an empty one, which has one line. See ``keep_bitmaps`` for
     the rule. Own columns n_lines and n_dropped of ``docs`` are replaced.
     """
-    marks = keep_bitmaps(docs, min_chars).select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("n_dropped").alias("_dropped"), F.col("keep_bitmap").alias("_bitmap")
-    )
-    matched = docs.join(marks.hint("shuffle_hash"), (F.col("doc_id").cast("long") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
-    text = F.coalesce("text", F.lit(""))
-    return matched.withColumns({
-        "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-        "text": _kept_text(text, F.col("_bitmap")),
-    }).drop("_doc", "_version", "_dropped", "_bitmap")
+    # The input row travels as one struct, so none of its names can clash.
+    rows = docs.drop("n_lines", "n_dropped").select(F.struct("*").alias("row"))
+    marks = keep_bitmaps(docs, min_chars).hint("shuffle_hash")
+    matched = rows.join(marks, (F.col("row.doc_id").cast("long") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version")), "left")
+    text = F.coalesce("row.text", F.lit(""))
+    return matched.select(
+        F.col("row").withField("text", _kept_text(text, F.col("keep_bitmap"))).alias("row"),
+        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+    ).select("row.*", "n_lines", "n_dropped")

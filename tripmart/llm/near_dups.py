@@ -195,4 +195,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     """``docs`` with one document of each group: the one with the smallest doc_id. Other columns stay as they are."""
     groups = near_duplicate_groups(docs, shingle_words, similarity_percent)
     gone = groups.where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), F.col("doc_id").cast("long") == F.col("_gone"), "left_anti")
+    return docs.join(gone.hint("shuffle_hash"), docs["doc_id"].cast("long") == gone["_gone"], "left_anti")

@@ -25,7 +25,7 @@ from tripmart.llm.semi_markov import SemiMarkovField, decode, train
 KINDS = ("email", "ip", "card", "phone")
 _LONGEST = 5
 _FEATURES = 256
-_PER_SPAN = 14
+_PER_SPAN = 15
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -89,6 +89,8 @@ def _span_features(span: str, words: int) -> list[int]:
     dots, low = span.count("."), span.lower()
     octets = len(groups) == 4 and all(int(g) < 256 for g in re.findall(r"[0-9]+", span))
     spelled = re.fullmatch(r"[\w.+-]+ ?[\[(]?(?:at|@)[\])]? ?[\w-]+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]+)+", low) is not None
+    if words > 1 and letters and not spelled:
+        return [-1]  # only a spelled address mixes several words with letters
     number = not letters and re.fullmatch(r"[+(]?[0-9][0-9 ().\-]*", span) is not None
     return [
         1,
@@ -105,6 +107,7 @@ def _span_features(span: str, words: int) -> list[int]:
         70 + min(max(groups, default=0), 12) + 13 * number,
         96 + min(len(digits), 20) * 6 + min(len(groups), 5) if number else 0,
         222 + min(min(groups, default=0), 5) + 6 * number,
+        235 + (letters > 0) + 2 * (len(digits) > 8),
     ]
 
 

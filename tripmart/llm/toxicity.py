@@ -65,12 +65,17 @@ def word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys % _BUCKETS, keys // _BUCKETS
 
 
+def _terms(group: Sequence[str]) -> np.ndarray:
+    """The buckets of some words."""
+    data, offsets = tx.utf8(pa.array(group))
+    return (tx.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(_BUCKETS)).astype(np.int64)
+
+
 def _counterfactuals(words: np.ndarray, texts: np.ndarray, groups: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What changes in each text when every identity term becomes the next of its group: (words, texts, signs)."""
     changes = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for group in groups:
-        data, offsets = tx.utf8(pa.array(group))
-        buckets = (tx.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(_BUCKETS)).astype(np.int64)
+        buckets = _terms(group)
         for k, bucket in enumerate(buckets):
             found = texts[words == bucket]
             other = np.full(len(found), buckets[(k + 1) % len(buckets)])
@@ -78,20 +83,26 @@ def _counterfactuals(words: np.ndarray, texts: np.ndarray, groups: Sequence[Sequ
     return tuple(np.concatenate(column) for column in zip(*changes))
 
 
-def fit(words: np.ndarray, texts: np.ndarray, toxic: np.ndarray, groups: Sequence[Sequence[str]], fairness: float, decay: float, steps: int = 150) -> ToxicityModel:
+def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, groups: Sequence[Sequence[str]], fairness: float, decay: float, steps: int = 150) -> ToxicityModel:
     """Weights that minimise log loss + fairness * squared counterfactual changes + decay * squared weights.
 
-    Only words that are more or less frequent in toxic texts than chance
-    explains get a weight, apart from identity terms. The steps are Adam's.
+    ``texts`` has the word buckets of each text. Only words that are more or
+    less frequent in toxic texts than chance explains get a weight, apart
+    from identity terms. The steps are Adam's.
     """
-    used, column = np.unique(words, return_inverse=True)
-    seen, share = np.bincount(column, minlength=len(used)), min(max(toxic.mean(), 1e-6), 1 - 1e-6)
-    surplus = np.bincount(column, weights=toxic[texts], minlength=len(used)) - share * seen
-    telling = np.abs(surplus) >= MIN_DEVIATION * np.sqrt(share * (1 - share) * seen + share)
+    seen, seen_toxic = np.zeros(_BUCKETS), np.zeros(_BUCKETS)
+    for words, label in zip(texts, toxic):
+        seen[words] += 1
+        seen_toxic[words] += label
+    share = min(max(toxic.mean(), 1e-6), 1 - 1e-6)
+    useful = np.abs(seen_toxic - share * seen) >= MIN_DEVIATION * np.sqrt(share * (1 - share) * seen + share)
+    for group in groups:
+        useful[_terms(group)] = True
+    texts = [words[useful[words]].astype(np.int64) for words in texts]
+    words, texts = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(words) for words in texts])
     swap_words, swap_texts, signs = _counterfactuals(words, texts, groups)
-    used = np.union1d(used[telling], swap_words)
-    inside = np.isin(words, used)
-    column, texts = np.searchsorted(used, words[inside]), texts[inside]
+    used = np.flatnonzero(useful)
+    column = np.searchsorted(used, words)
     swap_column = np.searchsorted(used, swap_words)
     weights, count = np.zeros(len(used) + 1), max(1, len(toxic))
     weights[-1] = np.log((toxic.sum() + 1) / (count - toxic.sum() + 1))
@@ -137,9 +148,7 @@ def learn_toxicity(
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(features, "toxic int, words binary").collect()
     if not rows:
         return ToxicityModel(np.zeros(_BUCKETS, dtype=np.float32), 0.0)
-    words = [np.frombuffer(row["words"], "<i4") for row in rows]
-    texts = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-    return fit(np.concatenate(words).astype(np.int64), texts, np.array([row["toxic"] for row in rows], dtype=float), groups, fairness, decay)
+    return fit([np.frombuffer(row["words"], "<i4") for row in rows], np.array([row["toxic"] for row in rows], dtype=float), groups, fairness, decay)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

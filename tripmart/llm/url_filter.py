@@ -121,7 +121,9 @@ def score_urls(pages: DataFrame, ratio: np.ndarray) -> DataFrame:
 
 
 def calibrate(allowed: DataFrame, keep_share: float) -> float:
-    """The highest threshold on llr that keeps ``keep_share`` of the rows of ``allowed`` (llr).
+    """The highest threshold on llr, 0 at most, that keeps ``keep_share`` of the rows of ``allowed`` (llr).
+
+    At 0 a URL looks as much like blocked ones as like allowed ones.
 
     Scores are counted in narrow bins, so the driver gets a histogram of fixed size.
     """
@@ -131,15 +133,15 @@ def calibrate(allowed: DataFrame, keep_share: float) -> float:
     for row in allowed.groupBy(at.alias("bin")).count().collect():
         bins[row["bin"]] = row["count"]
     lost = np.append(0, np.cumsum(bins))
-    return float(np.flatnonzero(lost <= (1 - keep_share) * lost[-1])[-1]) / _BINS * 2 * limit - limit
+    return min(0.0, float(np.flatnonzero(lost <= (1 - keep_share) * lost[-1])[-1]) / _BINS * 2 * limit - limit)
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], keep_share: float = KEEP_SHARE) -> DataFrame:
     """Judge every ``url`` of ``pages`` (page_id, url): page_id, host, path, rule, verdict, llr.
 
     ``verdict`` is that of the longest fitting rule (``rule``, as host and
-    path), else ``allow`` if the models' difference is at least that of the
-    share ``keep_share`` of the URLs that rules allow. The models learn from all URLs for which a rule decides; if
+    path), else ``allow`` if the URL looks more like allowed ones, or at least as
+    much so as the share ``keep_share`` of them. The models learn from all URLs for which a rule decides; if
     those are all of one kind, or there are none, a URL without a rule is
     allowed. A null url has an empty host and path and no rule. One row per
     input row; further columns are ignored.
