@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from tripmart.sources import ingest, resume
+from tripmart.plans.context import LoadedInputs
+from tripmart.sources import ingest, load, resume
+from tripmart.sources.layers import Layers
 from tripmart.streaming.ingest import TripFileStream
 
 FHV = "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
@@ -63,3 +65,26 @@ def test_stream_takes_files_last_written_long_ago(spark, tmp_path):
         os.utime(path, (written, written))
         stream.start(f"{inbox}/*.csv", str(tmp_path / "checkpoint")).awaitTermination()
     assert stream.landed().count() == 2
+
+
+def test_every_delivered_column_reaches_the_valid_trips(spark, tmp_path):
+    header = (
+        "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,"
+        "PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,"
+        "total_amount,congestion_surcharge"
+    )
+    trip = "1,2021-01-05 08:00:00,2021-01-05 08:30:00,1,4.5,2.0,N,7,9,1,20,0.5,0.5,3.25,6.12,0.3,30.67,0"
+    for name, lines in {
+        "yellow_tripdata_2021-01.csv": (header, trip),
+        "yellow_tripdata_2021-02.csv": (header.replace("RatecodeID", "other"), trip),
+        "fhv_tripdata_2021-01.csv": (FHV, ROW, ROW),
+        "taxi_zone_lookup.csv": ('"LocationID","Borough","Zone","service_zone"', '7,"Queens","Astoria, North","Boro Zone"'),
+    }.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    for _ in range(2):
+        loaded = load.load_delivered_files(spark, f"{tmp_path}/*_tripdata_*", f"{tmp_path}/taxi_zone_lookup.csv", "delivered_test")
+        assert sorted((r["service"], r["yearmonth"]) for r in loaded.collect()) == [("fhv", 202101), ("fhv", 202101), ("yellow", 202101)]
+    inputs = LoadedInputs(Layers(spark), raw_layer="delivered_test")
+    valid = inputs.valid("yellow").first()
+    assert (float(valid["tip_amount"]), float(valid["tolls_amount"]), valid["ratecodeid"]) == (3.25, 6.12, 2)
+    assert [tuple(r) for r in inputs.zones.collect()] == [(7, "Queens", "Astoria, North", "Green Zone")]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import refresh
 from ..plans import reports
-from ..plans.context import TripInputs
+from ..plans.context import LoadedInputs, TripInputs
 from ..services import SERVICE_ORDER
 from ..sources.layers import REPORTING, STAGING, WAREHOUSE, Layers, layer_name
+from ..sources.load import load_delivered_files
 from .check_jobs import run_check_suite
 from .staging_jobs import split_service
 
@@ -31,6 +34,7 @@ class StoredInputs(TripInputs):
 
     def __init__(self, base: TripInputs, valid: dict):
         super().__init__(base.spark, base.data_dir, base.as_of)
+        self.raw_zones = base.raw_zones
         self._memo.update({("valid", s): df for s, df in valid.items()})
         self._memo.update({k: v for k, v in base._memo.items() if k[0] in ("raw", "staged", "tagged")})
 
@@ -100,6 +104,23 @@ def full_warehouse_build(
     return built["monthly_trips_by_industry"]
 
 
+def warehouse_from_files(
+    spark: SparkSession,
+    trip_files: str | Sequence[str],
+    zone_file: str,
+    as_of=None,
+    baseline_year: int = 2019,
+    current_year: int = 2021,
+) -> DataFrame:
+    """Delivered trip and zone files to raw tables, staging, warehouse, checks and reports; returns the yearly zone-pair report."""
+    load_delivered_files(spark, trip_files, zone_file)
+    layers = Layers(spark)
+    inputs = LoadedInputs(layers, as_of)
+    valid, _ = _stage_all(inputs, layers)
+    built = _build_marts(StoredInputs(inputs, valid), layers, baseline_year, current_year)
+    return built["yearly_trips_by_zone_pair"]
+
+
 def publish_layer_tables(
     spark: SparkSession,
     data_dir: str,
@@ -120,7 +141,7 @@ def publish_layer_tables(
     add(st, "stage_zones", "view", layers.publish_view(inputs.zones, st, "stage_zones"))
     valid = {}
     for s in SERVICE_ORDER:
-        tagged = layers.publish_table(inputs.tagged(s), st, f"tag_{s}_trips")
+        tagged = layers.publish_table(inputs.tagged(s), st, f"tag_{s}_trips", ["yearmonth"])
         add(st, f"stage_{s}_trips", "view", layers.publish_view(inputs.staged(s), st, f"stage_{s}_trips", source=f"tag_{s}_trips"))
         inputs._memo[("tagged", s)] = tagged
         add(st, f"tag_{s}_trips", "table", tagged)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..services import SERVICE_ORDER, SERVICES
 from ..session import as_of_text, ensure_utc
 from ..sources.layers import STAGING, Layers
-from ..sources.raw import read_raw_trips, read_zones
+from ..sources.load import RAW_LAYER, ZONE_TABLE
+from ..sources.raw import conform_to_schema, read_raw_trips, read_zones
 from . import reports, staging, warehouse
 
 
@@ -43,7 +44,9 @@ class TripInputs:
         def build():
             tagged = staging.tag_trips(self.staged(service), service, self.as_of)
             if self.layers is not None:
-                tagged = self.layers.publish_table(tagged, STAGING, f"tag_{service}_trips")
+                # By file month, so that a later refresh writes its own months only.
+                stored = self.layers.publish_table(tagged, STAGING, f"tag_{service}_trips", ["yearmonth"])
+                tagged = stored.select(*tagged.columns)
             return tagged
 
         return self._get(("tagged", service), build)
@@ -113,3 +116,19 @@ class TripInputs:
             )
             out = one if out is None else out.unionByName(one)
         return out
+
+
+class LoadedInputs(TripInputs):
+    """Inputs whose raw trips and zones are the raw tables in the catalog, as filled from delivered files."""
+
+    def __init__(self, layers: Layers, as_of=None, raw_layer: str = RAW_LAYER):
+        super().__init__(layers.spark, "", as_of, layers)
+        self.raw_layer = raw_layer
+
+    def raw(self, service: str) -> DataFrame:
+        spec = SERVICES[service]
+        return self._get(("raw", service), lambda: conform_to_schema(self.layers.read(self.raw_layer, spec.raw_table), spec.raw_schema))
+
+    @cached_property
+    def raw_zones(self) -> DataFrame:
+        return self.layers.read(self.raw_layer, ZONE_TABLE)

@@ -1,15 +1,25 @@
-"""Load typed trip rows into the raw tables, partitioned by pickup day."""
+"""Load typed trip rows into the raw tables, partitioned by pickup day.
+
+Rows come from stored raw tables or from delivered files; the zone lookup of
+a delivery becomes a table beside them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.refresh import insert_rows
 from ..services import SERVICE_ORDER, SERVICES
+from ..session import ensure_utc, new_run_id, warehouse_root
+from .ingest import TRIP_COLUMNS, ingest_trip_files, ingest_zone_file, landed_name
 from .layers import Layers, rebalanced
 from .raw import read_raw_trips
 
 RAW_LAYER = "base"
+ZONE_TABLE = "taxi_zone_lookup"
 
 # Column descriptions stored with the raw tables.
 DESCRIPTIONS = {
@@ -72,8 +82,6 @@ def load_day_partitioned(layers: Layers, rows: DataFrame, service: str, layer: s
     spec = SERVICES[service]
     fq = create_raw_table(layers, service, layer)
     with_day = rows.withColumn("pickup_date", F.to_date(F.col(spec.pickup)))
-    from ..operators.refresh import insert_rows
-
     insert_rows(layers, rebalanced(with_day, ["pickup_date"]), layer, spec.raw_table, overwrite=True, mode="static")
     return layers.spark.table(fq)
 
@@ -88,3 +96,39 @@ def load_raw_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         one = counts.select(F.lit(s).alias("service"), "pickup_date", "row_count")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def load_delivered_files(
+    spark: SparkSession, trip_files: str | Sequence[str], zone_file: str, layer: str = RAW_LAYER
+) -> DataFrame:
+    """Fill the four raw trip tables and the zone lookup from delivered CSV files, replacing what they held.
+
+    The files are landed as typed Parquet first, in a new folder under the
+    warehouse root.  A file that lacks a column of its service is logged and
+    left out.  Returns ``loaded_trips``.
+    """
+    ensure_utc(spark)
+    layers = Layers(spark)
+    landing = f"{warehouse_root(spark)}/landing/{new_run_id()}"
+    landed = ingest_trip_files(spark, trip_files, f"{landing}/trips")
+    for s in SERVICE_ORDER:
+        spec = SERVICES[s]
+        rows = landed.where(F.col("service") == s)
+        load_day_partitioned(layers, rows.select(*[F.col(landed_name(spec, f.name)).alias(f.name) for f in spec.raw_schema]), s, layer)
+    layers.publish_table(ingest_zone_file(spark, zone_file, f"{landing}/zones"), layer, ZONE_TABLE)
+    return loaded_trips(layers, layer)
+
+
+def loaded_trips(layers: Layers, layer: str = RAW_LAYER) -> DataFrame:
+    """The four raw tables stacked, with the column names of landed files; NULL where a service lacks a column."""
+    out = None
+    for s in SERVICE_ORDER:
+        spec = SERVICES[s]
+        delivered = {landed_name(spec, f.name): f.name for f in spec.raw_schema}
+        one = layers.read(layer, spec.raw_table).select(
+            F.lit(s).alias("service"),
+            "yearmonth",
+            *[F.col(delivered[c]).alias(c) if c in delivered else F.lit(None).cast(typ).alias(c) for c, (typ, _) in TRIP_COLUMNS.items()],
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
