@@ -1,14 +1,15 @@
 """Add newly delivered file months to the stored facts without a full rebuild.
 
 A trip is identified by its ``tripid``, a hash of its grouping values
-(pickup, dropoff, both location ids) and service, so "delivered before" is
-an anti join of the new delivery's survivors against the stored tagged
-survivors of earlier file months.  The earliest delivery stays the survivor,
-exactly as in a full rebuild, and a repeat in a newer file adds nothing.
-
-Only the new file-month partitions of the tagged tables and of both facts
-are written; older months are never read back for rewriting.  Rerunning the
-same delivery replaces the same partitions with the same rows.
+(pickup, dropoff, both location ids) and service.  The copy in the earliest
+file month survives, exactly as in a full rebuild: a new copy adds nothing if
+an earlier month holds the trip, and takes the place of a stored copy if it
+comes from an earlier month, delivered late.
+
+Only the new file-month partitions of the tagged tables and of both facts are
+written, and those later months that lose a trip to a late delivery.
+Rerunning the same delivery replaces the same partitions with the same rows.
+A delivery holds its file months whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import refresh
 from ..operators.validation import keep_valid
-from ..services import SERVICE_ORDER
+from ..services import SERVICE_ORDER, SERVICES
 from ..session import checkpoint_dir
 from ..sources.layers import STAGING, WAREHOUSE, Layers
 from . import staging, warehouse
@@ -43,12 +44,30 @@ def delivered_months(new_raw: dict[str, DataFrame]) -> list[int]:
     return sorted({r.yearmonth for r in months.distinct().collect()})
 
 
-def first_deliveries(staged_new: DataFrame, stored_tagged: DataFrame | None, months: list[int]) -> DataFrame:
+def first_deliveries(staged_new: DataFrame, stored: DataFrame, months: list[int]) -> DataFrame:
     """Survivors of a new delivery whose trip no earlier file month delivered."""
-    if stored_tagged is None:
-        return staged_new
-    earlier = stored_tagged.where(~F.col("yearmonth").isin(months)).select("tripid")
-    return staged_new.join(earlier, "tripid", "left_anti")
+    others = stored.where(~F.col("yearmonth").isin(months)).select("tripid", F.col("yearmonth").alias("stored_month"))
+    earlier = (staged_new["tripid"] == others["tripid"]) & (others["stored_month"] < staged_new["yearmonth"])
+    return staged_new.join(others, earlier, "left_anti")
+
+
+def displaced_trips(fresh: DataFrame, stored: DataFrame, months: list[int]) -> DataFrame:
+    """Stored (tripid, yearmonth) of which ``fresh`` holds a copy from an earlier file month."""
+    others = stored.where(~F.col("yearmonth").isin(months)).select("tripid", "yearmonth")
+    earlier = (fresh["tripid"] == others["tripid"]) & (fresh["yearmonth"] < others["yearmonth"])
+    return others.join(fresh, earlier, "left_semi")
+
+
+def withdraw_trips(layers: Layers, layer: str, name: str, withdrawn: DataFrame) -> None:
+    """Take the trips ``withdrawn`` (tripid, yearmonth) out of a stored table, rewriting only their months."""
+    months = {r.yearmonth for r in withdrawn.select("yearmonth").distinct().collect()}
+    if not months or not layers.exists(layer, name):
+        return
+    touched = layers.read(layer, name).where(F.col("yearmonth").isin(*months))
+    kept = touched.join(withdrawn, ["tripid", "yearmonth"], "left_anti").checkpoint()
+    refresh.overwrite_partitions(layers, kept, layer, name, "yearmonth")
+    left = {r.yearmonth for r in kept.select("yearmonth").distinct().collect()}
+    refresh.delete_partitions(layers, layer, name, "yearmonth", sorted(months - left))
 
 
 def refresh_facts(
@@ -68,10 +87,17 @@ def refresh_facts(
     valid = {}
     for s in SERVICE_ORDER:
         name = f"tag_{s}_trips"
+        fact = "fact_metered_trips" if SERVICES[s].metered else "fact_for_hire_trips"
+        fresh = staging.stage_trips(new_raw[s], s)
         stored = layers.read(staging_layer, name) if layers.exists(staging_layer, name) else None
-        fresh = first_deliveries(staging.stage_trips(new_raw[s], s), stored, months)
-        # Cut the lineage: the write below replaces partitions of the table read above.
-        tagged = staging.tag_trips(fresh, s, as_of_text).checkpoint(eager=True)
+        if stored is not None:
+            fresh = first_deliveries(fresh, stored, months)
+        # Cut the lineage: the writes below replace partitions of the table read above.
+        tagged = staging.tag_trips(fresh, s, as_of_text).checkpoint()
+        if stored is not None:
+            withdrawn = displaced_trips(tagged, stored, months).checkpoint()
+            withdraw_trips(layers, staging_layer, name, withdrawn)
+            withdraw_trips(layers, warehouse_layer, fact, withdrawn)
         refresh.overwrite_partitions(layers, tagged, staging_layer, name, "yearmonth")
         valid[s] = keep_valid(tagged)
     metered = warehouse.fact_metered_trips(valid["yellow"], valid["green"])
