@@ -16,10 +16,18 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     least = sides.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
     tied = sides.join(least, "node")
     if large:
-        tied = tied.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b"))
-    else:
-        tied = tied.select(F.explode(F.array("near", "node")).alias("a"), F.col("least").alias("b"))
-    return tied.where("a != b").distinct()
+        return tied.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b"))
+    return tied.select(F.explode(F.array("near", "node")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either tied to one smaller node or has nodes tied to it, not both."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("centre")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("tied"), F.lit(1).alias("centre")),
+    )).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("centre").alias("centre"))
+    return nodes.where("tied + centre > 1").agg(F.count("*")).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,13 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass is checkpointed, so the plan stays short and lost executors
     cost at most one pass.
     """
-    links = checkpointed(links.where("a != b").select("a", "b").distinct())
-    state = None
+    links = links.where("a != b").select("a", "b")
     while True:
         links = checkpointed(_stars(_stars(links, large=True), large=False))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _settled(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
             )
-        state = now

@@ -182,7 +182,9 @@ def near_duplicate_groups(
             break
         links = found if links is None else links.unionByName(found)
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        groups = checkpointed(connected_components(links).join(degrees, "node").withColumnRenamed("node", "doc_id"))
+        # Earlier groups stand for the links that made them.
+        ties = found if groups is None else found.unionByName(groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")))
+        groups = checkpointed(connected_components(ties).join(degrees, "node").withColumnRenamed("node", "doc_id"))
 
     same = sets.join(classes.select("set_a", "set_b", "least"), ["set_a", "set_b"]).select("doc_id", "least")
     members = same if groups is None else same.join(groups, same["least"] == groups["doc_id"], "left").select(same["doc_id"], F.coalesce("component_id", "least").alias("least"))
