@@ -49,3 +49,11 @@ def test_suite_stops_on_an_error_and_reports_a_warning(spark, small_dir, monkeyp
     monkeypatch.setattr(quality, "suite", lambda _: spark.createDataFrame([warning, error], RESULT))
     with pytest.raises(checks.DataCheckFailure, match="unique:fact.tripid"):
         check_jobs.run_check_suite(inputs, layers)
+
+
+def test_relationships_of_stored_tables_equal_those_computed_from_raw_trips(spark, small_dir):
+    as_of = "2022-01-01 00:00:00"
+    stored = check_jobs.check_fact_relationships(spark, small_dir, as_of)
+    assert not [f for f in stored.inputFiles() if "raw_" in f]
+    planned = quality.fact_relationships(TripInputs(spark, small_dir, as_of))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, planned.collect()))

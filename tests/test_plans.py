@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.plans import flow_rank, reports
@@ -61,3 +62,10 @@ def test_flow_rank_matches_a_direct_solve(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-12
     for i in range(1, n + 1):
         assert abs(got[i] - want[i - 1]) < 1e-10
+
+
+def test_flow_rank_that_has_not_settled_is_an_error(spark):
+    trips = spark.createDataFrame([(1, 2, 3), (2, 1, 1), (2, 3, 2), (3, 1, 5)], "pickup_locationid bigint, dropoff_locationid bigint, trip_count bigint")
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "locationid bigint")
+    with pytest.raises(ArithmeticError, match="after 2 steps"):
+        flow_rank.zone_flow_rank(trips, nodes, max_steps=2, steps_per_check=2)

@@ -17,17 +17,17 @@ log = logging.getLogger(__name__)
 
 def check_unique_keys(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Repeated non-NULL values of the declared dimension and fact keys."""
-    return quality.unique_keys(TripInputs(spark, data_dir, as_of))
+    return quality.unique_keys(TripInputs(spark, data_dir, as_of).store_marts())
 
 
 def check_not_null_keys(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """NULLs in the declared dimension and fact keys."""
-    return quality.not_null_keys(TripInputs(spark, data_dir, as_of))
+    return quality.not_null_keys(TripInputs(spark, data_dir, as_of).store_marts())
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Fact rows whose foreign key has no dimension row (severity warn)."""
-    return quality.fact_relationships(TripInputs(spark, data_dir, as_of))
+    return quality.fact_relationships(TripInputs(spark, data_dir, as_of).store_marts())
 
 
 def check_raw_expectations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -54,4 +54,4 @@ def run_check_suite(inputs: TripInputs, layers: Layers) -> DataFrame:
 
 def data_check_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All data checks as one suite; results are stored, then errors stop the run."""
-    return run_check_suite(TripInputs(spark, data_dir, as_of), Layers(spark))
+    return run_check_suite(TripInputs(spark, data_dir, as_of).store_marts(), Layers(spark))

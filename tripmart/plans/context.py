@@ -7,12 +7,12 @@ tagged table of each service is stored once and both splits read it.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..services import SERVICE_ORDER, SERVICES
-from ..session import as_of_text, ensure_utc
+from ..session import as_of_text, checkpoint_dir, ensure_utc, new_run_id
 from ..sources.layers import STAGING, Layers
 from ..sources.load import RAW_LAYER, ZONE_TABLE
 from ..sources.raw import conform_to_schema, read_raw_trips, read_zones
@@ -99,6 +99,22 @@ class TripInputs:
     def dim_zones(self) -> DataFrame:
         return warehouse.dim_zones(self.zones)
 
+    def store_marts(self) -> TripInputs:
+        """Write valid trips, dimensions and facts once, for jobs that read them many times.
+
+        They go to a new folder beside the checkpoints, as Parquet, so that
+        each later read takes only the columns it needs.
+        """
+        folder = f"{checkpoint_dir(self.spark)}/marts-{new_run_id()}"
+        steps = {("valid", s): partial(self.valid, s) for s in SERVICE_ORDER}
+        marts = (self.dim_datetime, self.dim_trip_status, self.dim_base_num_sr, self.fact_metered, self.fact_for_hire)
+        steps.update({mart.__name__: mart for mart in marts})
+        for key, build in steps.items():
+            path = f"{folder}/{key if isinstance(key, str) else '_'.join(key)}"
+            build().write.parquet(path)
+            self._memo[key] = self.spark.read.parquet(path)
+        return self
+
     def trips(self) -> DataFrame:
         """Narrow union of both facts: month, industry, both ids, trip count."""
         return self._get("trips", lambda: reports.union_trips(self.fact_metered(), self.fact_for_hire()))

@@ -40,7 +40,10 @@ def zone_flow_rank(
     max_steps: int = 500,
     steps_per_check: int = 10,
 ) -> DataFrame:
-    """``(locationid, rank)`` for every node, ranks summing to 1."""
+    """``(locationid, rank)`` for every node, ranks summing to 1.
+
+    Raises ``ArithmeticError`` if the ranks still move after ``max_steps``.
+    """
     spark = trips.sparkSession
     checkpoint_dir(spark)
     nodes = nodes.select(F.col("locationid").cast("long").alias("locationid")).distinct()
@@ -89,4 +92,6 @@ def zone_flow_rank(
         )
         if change < tolerance * steps_per_check:
             break
+    else:
+        raise ArithmeticError(f"ranks have not settled after {step} steps")
     return ranks.select("locationid", "rank")
