@@ -82,6 +82,23 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, nothing, size, percen
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_duplicates_are_found_inside_a_family_of_texts_just_below_the_limit(spark):
+    rng = random.Random(12)
+    # Made-up letters on one template: any two share about 80 % of their shingles, but the two of a pair share 89 %.
+    template, texts = [f"w{k}" for k in range(600)], []
+    for pair in range(150):
+        places = rng.sample(range(5, 595, 3), 18)
+        for own in (places[6:12], places[12:]):
+            words = template.copy()
+            for place in (*places[:6], *own):
+                words[place] = f"p{pair}x{place}"
+            texts.append((len(texts), " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85).collect()
+    sets = [shingles(text, 3) for _, text in texts]
+    assert not any(100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for a in range(300) for b in range(a) if a // 2 != b // 2)
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(300)}
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

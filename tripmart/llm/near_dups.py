@@ -7,12 +7,14 @@ from bins chosen by a shared random sequence, which keeps the estimate
 unbiased. Documents whose signatures agree on a whole band share a bucket,
 and each bucket proposes a star: one centre against every other member. All
 proposals are confirmed on the full shingle sets. Buckets whose members
-remain apart propose new stars around the member with the most links, until
-that brings no further link.
+remain apart propose another star around the member with the most links.
+Then every pair of members that is still apart is compared: parity maps of the shingle sets give a lower bound of their
+difference, and pairs within the bound are confirmed on the full sets too.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,12 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS = 28
 ROWS_PER_BAND = 5
+#: Rounds of stars, which leave few members apart for the full comparison.
+_STAR_ROUNDS = 2
+#: 64-bit words in a parity map.
+_MAP_WORDS = 16
+#: About how many members of a bucket are compared with as many others at a time.
+_BLOCK = 2048
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +146,79 @@ def _proposals(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
     )
 
 
+def parity_maps(hashes: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
+    """A row of bits for each set, each saying whether an odd number of shingles falls on it.
+
+    Shingles in both of two sets cancel out, so the maps differ in at most as many bits as the sets do in shingles.
+    """
+    maps, bits = np.zeros(count * _MAP_WORDS, dtype=np.uint64), tx.mix(hashes + np.uint64(2))
+    np.bitwise_xor.at(maps, texts * _MAP_WORDS + (bits >> np.uint64(6)).astype(np.int64) % _MAP_WORDS, np.uint64(1) << (bits & np.uint64(63)))
+    return maps.reshape(count, _MAP_WORDS)
+
+
+_MAPS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("size", T.LongType()), T.StructField("map", T.BinaryType())])
+
+
+def _map_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for part in tx.sliced(batches):
+        hashes, texts = shingle_sets(part.column("text"), size)
+        maps = parity_maps(hashes, texts, part.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(np.bincount(texts, minlength=part.num_rows)), pa.array([row.tobytes() for row in maps], pa.binary())], _MAPS.names
+        )
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of each cell's members that are apart and whose maps allow enough similarity; rows come sorted by cell."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        tables = [part for part in (rest, batch) if part is not None and part.num_rows]
+        if not tables:
+            continue
+        rows = pa.Table.from_batches(tables).combine_chunks().to_batches()[0]
+        keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+        if batch is not None:
+            # The last cell may go on in the next batch.
+            cuts.pop()
+        rest = rows.slice(cuts[-1]) if batch is not None else None
+        ids, parts, sizes, blocks = (rows.column(c).to_numpy() for c in ("doc_id", "part", "size", "block"))
+        maps = np.frombuffer(b"".join(rows.column("map").to_pylist()), np.uint64).reshape(-1, _MAP_WORDS)
+        found = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(cuts, cuts[1:]):
+            left = start + np.flatnonzero(blocks[start:end] == keys[1, start])
+            right = start + np.flatnonzero(blocks[start:end] == keys[2, start])
+            differ = np.zeros((len(left), len(right)), dtype=np.int32)
+            for word in range(_MAP_WORDS):
+                differ += np.bitwise_count(maps[left, word][:, None] ^ maps[right, word])
+            both = sizes[left][:, None] + sizes[right]
+            # Of two sets with n shingles together and d not shared, the similarity is (n - d) / (n + d).
+            close = ((100 + percent) * differ <= (100 - percent) * both) & (parts[left][:, None] != parts[right])
+            a, b = np.nonzero(close)
+            found.append(np.stack([ids[left[a]], ids[right[b]]]))
+        a, b = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _remaining(buckets: DataFrame, groups: DataFrame | None, bodies: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs that share a bucket, are still apart and may be similar enough.
+
+    A bucket's members are dealt into blocks, and a cell compares two blocks, so no task holds a large bucket.
+    """
+    members = buckets.withColumn("part", F.col("doc_id")) if groups is None else buckets.join(groups, "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("part")
+    )
+    # The star of a bucket of two was its only pair.
+    apart = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("first"), F.max("part").alias("last"))
+    apart = apart.where("n > 2 and first < last").select("bucket", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
+    members = checkpointed(members.join(apart, "bucket").withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")))
+    maps = bodies.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(lambda batches: _map_texts(batches, size), _MAPS)
+    cells = members.join(maps, "doc_id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cells = cells.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "part", "size", "map")
+    cells = cells.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return cells.mapInArrow(lambda batches: _close_pairs(batches, percent), "a long, b long").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -170,16 +251,20 @@ def near_duplicate_groups(
     candidates = buckets.select("doc_id").distinct().join(classes.select(F.col("least").alias("doc_id"), "n_shingles"), "doc_id").dropDuplicates(["doc_id"])
     bodies = checkpointed(texts.join(candidates.hint("shuffle_hash"), "doc_id"))
 
-    links, groups = None, None
-    while True:
-        pairs = _proposals(buckets, groups)
-        left = bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("size_a"))
-        right = bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("size_b"))
-        found = checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(
+    left = bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("size_a"))
+    right = bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("size_b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(
             lambda batches: _confirm(batches, shingle_words, similarity_percent), "a long, b long"
         ))
+
+    links, groups = None, None
+    for turn in range(_STAR_ROUNDS + 1):
+        stars = turn < _STAR_ROUNDS
+        found = confirmed(_proposals(buckets, groups) if stars else _remaining(buckets, groups, bodies, shingle_words, similarity_percent))
         if found.isEmpty():
-            break
+            continue
         links = found if links is None else links.unionByName(found)
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
         # Earlier groups stand for the links that made them.
