@@ -147,6 +147,9 @@ def test_packed_pieces_hold_every_token_once(docs, rows, nothing):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    # Made-up texts that hold the string of the tokenizer's special token.
+    marked = [(1000 + k, text, "v", 7, "r", 1) for k, text in enumerate(["one <|endoftext|> two<|endoftext|>", "<|endoftext|>", "<|endoftext|"])]
+    rows, docs = rows + marked, docs.union(docs.sparkSession.createDataFrame(marked, SCHEMA))
     texts = {k: text or "" for k, text, *_ in rows}
     ids = {k: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for k, text in texts.items()}
     pieces, sequences = Counter(), defaultdict(list)

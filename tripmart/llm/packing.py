@@ -41,7 +41,8 @@ def byte_bpe(path: str):
     """The encoder of a byte-level BPE vocabulary in a ``tokenizer.json`` file.
 
     Its ids are those of the ``tokenizers`` library, at several times the
-    speed. Strings of special tokens inside a text are ordinary text.
+    speed. With ``allowed_special="all"``, the string of an added token inside
+    a text becomes that token, as it does there.
     """
     import tiktoken
 
@@ -50,9 +51,9 @@ def byte_bpe(path: str):
     letters |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printed)}
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 _PIECES = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
@@ -63,7 +64,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, wi
     for part in tx.sliced(batches):
         rows = []
         for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-            ids = np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4")
+            ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
             rows += [(doc_id, at, len(ids[at : at + window]), zlib.crc32(ids[at : at + window]), len(ids)) for at in range(0, len(ids), window)]
         yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], _PIECES.names)
 
