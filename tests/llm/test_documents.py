@@ -17,7 +17,7 @@ from tripmart.llm.line_dedup import drop_shared_lines, keep_bitmaps
 from tripmart.llm.near_dups import drop_near_duplicates, near_duplicate_groups
 from tripmart.llm.packing import pack, plan_sequences
 from tripmart.llm.personal_data import find_personal_data, pattern_spans
-from tripmart.llm.repetition import judge_repetition
+from tripmart.llm.repetition import RUN_SHARES, judge_repetition
 from tripmart.llm.toxicity import learn_toxicity, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,6 +142,15 @@ def test_repetition_measures_equal_counts(docs, rows, nothing):
     assert judge_repetition(nothing).count() == 0
 
 
+def test_long_repeated_runs_have_a_stricter_limit(spark):
+    # A made-up text of 200 different words, but for one run of 12 that comes twice.
+    words = [f"w{k:03}" for k in range(200)]
+    words[100:112] = words[:12]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert [r["kept"] for r in judge_repetition(docs).collect()] == [False]
+    assert [r["kept"] for r in judge_repetition(docs, {5: RUN_SHARES[5], 8: RUN_SHARES[8]}).collect()] == [True]
+
+
 def test_packed_pieces_hold_every_token_once(docs, rows, nothing):
     from tokenizers import Tokenizer
 

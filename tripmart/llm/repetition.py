@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from tripmart.llm import text as tx
 
-#: Largest accepted share of a text's characters inside repeated runs of so many words.
-RUN_SHARES = {5: 0.30, 8: 0.30, 10: 0.30}
+#: Largest accepted share of a text's characters inside repeated runs of so many words. Long runs repeat
+#: less often by chance, and lie inside repeated shorter ones, so only a stricter limit adds anything.
+RUN_SHARES = {5: 0.30, 8: 0.20, 10: 0.10}
 #: The same for whole repeated lines.
 LINE_SHARE = 0.30
 
