@@ -2,7 +2,8 @@
 
 Logistic regression on the distinct words and word stems of a text. For every labelled text
 that mentions a group, a counterfactual names another group of the same kind
-instead, and the training loss adds the squared change of the score. So a
+instead, and the training loss adds the squared changes of the score that
+the words and their stems make. So a
 group's mere name moves the score as little as any other group's does.
 """
 
@@ -65,21 +66,31 @@ def word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys % _BUCKETS, keys // _BUCKETS
 
 
-def _terms(group: Sequence[str]) -> np.ndarray:
-    """The buckets of some words."""
-    data, offsets = tx.utf8(pa.array(group))
-    return (tx.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(_BUCKETS)).astype(np.int64)
+def _terms(group: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of some words, and those of their stems, with -1 for words too short to have one."""
+
+    def hashes(words: Sequence[str]) -> np.ndarray:
+        data, offsets = tx.utf8(pa.array(words))
+        return tx.span_hashes(data, offsets[:-1], offsets[1:])
+
+    words, stems = ((h % np.uint64(_BUCKETS)).astype(np.int64) for h in (hashes(group), ~hashes([word[:_STEM] for word in group])))
+    return words, np.where([len(word) > _STEM for word in group], stems, -1)
 
 
 def _counterfactuals(words: np.ndarray, texts: np.ndarray, groups: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What changes in each text when every identity term becomes the next of its group: (words, texts, signs)."""
+    """What changes when every identity term becomes the next of its group: (buckets, rows, signs).
+
+    Text k has two rows, 2k for words and 2k + 1 for stems, so that neither can make up for the other.
+    """
     changes = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for group in groups:
-        buckets = _terms(group)
-        for k, bucket in enumerate(buckets):
-            found = texts[words == bucket]
-            other = np.full(len(found), buckets[(k + 1) % len(buckets)])
-            changes += [(np.full(len(found), bucket), found, np.full(len(found), -1.0)), (other, found, np.ones(len(found)))]
+        terms = _terms(group)
+        for k, term in enumerate(terms[0]):
+            found = texts[words == term]
+            for part, buckets in enumerate(terms):
+                for bucket, sign in ((buckets[k], -1.0), (buckets[(k + 1) % len(buckets)], 1.0)):
+                    if bucket >= 0:
+                        changes.append((np.full(len(found), bucket), 2 * found + part, np.full(len(found), sign)))
     return tuple(np.concatenate(column) for column in zip(*changes))
 
 
@@ -97,10 +108,11 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, groups: Sequence[Sequenc
     share = min(max(toxic.mean(), 1e-6), 1 - 1e-6)
     useful = np.abs(seen_toxic - share * seen) >= MIN_DEVIATION * np.sqrt(share * (1 - share) * seen + share)
     for group in groups:
-        useful[_terms(group)] = True
+        for buckets in _terms(group):
+            useful[buckets[buckets >= 0]] = True
     texts = [words[useful[words]].astype(np.int64) for words in texts]
     words, texts = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(words) for words in texts])
-    swap_words, swap_texts, signs = _counterfactuals(words, texts, groups)
+    swap_words, swap_rows, signs = _counterfactuals(words, texts, groups)
     used = np.flatnonzero(useful)
     column = np.searchsorted(used, words)
     swap_column = np.searchsorted(used, swap_words)
@@ -111,8 +123,8 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, groups: Sequence[Sequenc
         logits = np.bincount(texts, weights=weights[column], minlength=count)[:count] + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic
         gradient = np.append(np.bincount(column, weights=error[texts], minlength=len(used)), error.sum()) / count
-        change = np.bincount(swap_texts, weights=signs * weights[swap_column], minlength=count)
-        gradient[:-1] += 2 * fairness / count * np.bincount(swap_column, weights=signs * change[swap_texts], minlength=len(used))
+        change = np.bincount(swap_rows, weights=signs * weights[swap_column], minlength=2 * count)
+        gradient[:-1] += 2 * fairness / count * np.bincount(swap_column, weights=signs * change[swap_rows], minlength=len(used))
         gradient[:-1] += 2 * decay * weights[:-1]
         moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
