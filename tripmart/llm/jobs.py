@@ -13,6 +13,7 @@ from tripmart.llm.line_dedup import drop_shared_lines
 from tripmart.llm.near_dups import near_duplicate_groups
 from tripmart.llm.packing import pack
 from tripmart.llm.personal_data import KINDS, find_personal_data
+from tripmart.llm.quality_ranking import learn_quality, rank_quality
 from tripmart.llm.repetition import judge_repetition
 from tripmart.llm.toxicity import learn_toxicity, score_toxicity
 from tripmart.llm.url_filter import Rule, filter_urls
@@ -100,3 +101,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(table(spark, data_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from labels outside the held-out fold of five."""
+    docs, held_out = table(spark, data_dir, "documents"), remainder("doc_id", 5) == 0
+    model = learn_quality(docs, table(spark, data_dir, "labels").where(~held_out))
+    scored = rank_quality(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
