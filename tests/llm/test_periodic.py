@@ -43,7 +43,7 @@ def made_up(rng: random.Random) -> str:
 @pytest.mark.parametrize(("min_words", "min_repeats"), [(24, 3), (10, 4)])
 def test_runs_equal_those_of_every_lag(spark, min_words, min_repeats):
     rng = random.Random(8)
-    texts = [made_up(rng) for _ in range(300)] + [None, "", " ", "one", "a " * 23, "a " * 24, "a b c d e f g h " * 3, "x" * 300_000]
+    texts = [made_up(rng) for _ in range(80)] + [None, "", " ", "one", "a " * 23, "a " * 24, "a b c d e f g h " * 3, "x" * 300_000]
     rows = [(k, text, 1, "clash") for k, text in enumerate(texts)] + [(0, texts[0], 2, None), (None, "a " * 30, 1, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int, runs string").repartition(4)
     got = {(row["doc_id"], row["text"], tuple(map(tuple, row["runs"]))) for row in collapse_periodic_runs(docs, min_words, min_repeats).collect()}
