@@ -29,7 +29,7 @@ def test_merge_replaces_matching_keys_and_keeps_the_rest(spark):
 def test_merge_creates_a_missing_target_and_rejects_bad_keys(spark):
     layers = Layers(spark)
     source = spark.createDataFrame([(202101, "Green", 1)], SCHEMA)
-    spark.sql("DROP TABLE IF EXISTS rpt_test.merge_new")
+    layers.drop("rpt_test", "merge_new")
     out = refresh.merge_by_key(layers, source, "rpt_test", "merge_new", ["yearmonth", "industry_type"], "yearmonth")
     assert _rows(out) == [(202101, "Green", 1)]
     with pytest.raises(refresh.RefreshError):
@@ -61,7 +61,7 @@ def test_truncate_reload_leaves_no_old_row(spark):
 
 def test_overwrite_partitions_touches_only_new_months(spark):
     layers = Layers(spark)
-    spark.sql("DROP TABLE IF EXISTS rpt_test.parts")
+    layers.drop("rpt_test", "parts")
     first = spark.createDataFrame([(202101, "Green", 1), (202102, "Green", 2)], SCHEMA)
     refresh.overwrite_partitions(layers, first, "rpt_test", "parts", "yearmonth")
     second = spark.createDataFrame([(202102, "Green", 22), (202103, "Green", 3)], SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.layers import Layers, layer_name, rebalanced
+from ..sources.layers import Layers, rebalanced
 from ..session import checkpoint_dir
 
 
@@ -31,13 +31,9 @@ def truncate_reload(layers: Layers, df: DataFrame, layer: str, name: str, partit
     return layers.publish_table(df, layer, name, partition_by)
 
 
-def _fq(layer: str, name: str) -> str:
-    return f"`{layer_name(layer)}`.`{name}`"
-
-
 def stored_partitions(layers: Layers, layer: str, name: str, column: str) -> list[int]:
     """Values of ``column`` that have a partition (a short list: one per month)."""
-    rows = layers.spark.sql(f"SHOW PARTITIONS {_fq(layer, name)}").collect()
+    rows = layers.spark.sql(f"SHOW PARTITIONS {layers.stored(layer, name)}").collect()
     out = []
     for r in rows:
         for part in r[0].split("/"):
@@ -49,7 +45,7 @@ def stored_partitions(layers: Layers, layer: str, name: str, column: str) -> lis
 
 def delete_partitions(layers: Layers, layer: str, name: str, column: str, values: Sequence[int]) -> None:
     """Empty each partition (Spark removes its files) and drop it from the catalog."""
-    fq = _fq(layer, name)
+    fq = layers.stored(layer, name)
     table = layers.spark.table(fq)
     data_schema = T.StructType([f for f in table.schema.fields if f.name != column])
     layers.spark.createDataFrame([], data_schema).createOrReplaceTempView("_tripmart_no_rows")
@@ -62,19 +58,17 @@ def delete_partitions(layers: Layers, layer: str, name: str, column: str, values
 OVERWRITE_MODE_CONF = "spark.sql.sources.partitionOverwriteMode"
 
 
-def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool, mode: str = "dynamic") -> None:
-    """Insert ``df`` by position into ``layer.name``.
+def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool) -> None:
+    """Insert ``df`` into ``layer.name``; an overwrite replaces only the partitions ``df`` has rows for.
 
-    With ``mode="dynamic"`` an overwrite replaces only the partitions ``df``
-    has rows for; with ``"static"`` it replaces the whole table.
     ``insertInto`` ignores writer options, so the mode is set in the session
     for the length of this one write.
     """
-    fq = _fq(layer, name)
+    fq = layers.stored(layer, name)
     cols = layers.spark.table(fq).columns
     conf = layers.spark.conf
     before = conf.get(OVERWRITE_MODE_CONF, None)
-    conf.set(OVERWRITE_MODE_CONF, mode)
+    conf.set(OVERWRITE_MODE_CONF, "dynamic")
     try:
         parts = partition_columns(layers, layer, name)
         rows = rebalanced(df.select(*cols), parts) if parts else df.select(*cols)
@@ -84,30 +78,27 @@ def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: boo
             conf.unset(OVERWRITE_MODE_CONF)
         else:
             conf.set(OVERWRITE_MODE_CONF, before)
-
-
-def insert_rows(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: bool, mode: str = "dynamic") -> None:
-    _insert(layers, df, layer, name, overwrite, mode)
+    layers.spark.catalog.refreshTable(fq)
 
 
 def replace_range(
     layers: Layers, df: DataFrame, layer: str, name: str, column: str, lo: int, hi: int
 ) -> DataFrame:
-    """Delete stored partitions with ``lo <= column <= hi``, then load ``df``.
+    """Make ``df`` the rows of the stored partitions with ``lo <= column <= hi``.
 
     The load overwrites exactly the partitions ``df`` has rows for, so a rerun
-    with the same rows changes nothing; months of the range with no new row
-    are gone, months outside it without new rows are untouched.  ``df`` is
-    computed before anything is deleted, so a failure leaves the table as it was.
+    with the same rows changes nothing; other partitions of the range are
+    emptied, and those outside it stay as they are.  ``df`` is computed before
+    anything changes, so a failure in it leaves the table as it was.
     """
     if not layers.exists(layer, name):
         return layers.publish_table(df, layer, name, [column])
     checkpoint_dir(layers.spark)
     df = df.checkpoint()
-    doomed = [v for v in stored_partitions(layers, layer, name, column) if lo <= v <= hi]
-    delete_partitions(layers, layer, name, column, doomed)
+    renewed = {row[0] for row in df.select(column).distinct().collect()}
     _insert(layers, df, layer, name, overwrite=True)
-    layers.spark.catalog.refreshTable(f"{layer_name(layer)}.{name}")
+    left = [v for v in stored_partitions(layers, layer, name, column) if lo <= v <= hi and v not in renewed]
+    delete_partitions(layers, layer, name, column, left)
     return layers.read(layer, name)
 
 
@@ -124,7 +115,7 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def partition_columns(layers: Layers, layer: str, name: str) -> list[str]:
-    cols = layers.spark.catalog.listColumns(f"{layer_name(layer)}.{name}")
+    cols = layers.spark.catalog.listColumns(layers.stored(layer, name))
     return [c.name for c in cols if c.isPartition]
 
 
@@ -169,7 +160,6 @@ def merge_by_key(
     checkpoint_dir(layers.spark)
     merged = kept.unionByName(source.select(*target.columns)).checkpoint(eager=True)
     _insert(layers, merged, layer, name, overwrite=True)
-    layers.spark.catalog.refreshTable(f"{layer_name(layer)}.{name}")
     return layers.read(layer, name)
 
 
@@ -185,7 +175,6 @@ def overwrite_partitions(layers: Layers, df: DataFrame, layer: str, name: str, c
         return layers.publish_table(df, layer, name, [column])
     if column in partition_columns(layers, layer, name):
         _insert(layers, df, layer, name, overwrite=True)
-        layers.spark.catalog.refreshTable(f"{layer_name(layer)}.{name}")
         return layers.read(layer, name)
     target = layers.read(layer, name)
     kept = target.join(df.select(column).distinct(), column, "left_anti")

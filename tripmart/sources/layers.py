@@ -1,13 +1,14 @@
 """Publish models into layer namespaces (catalog databases).
 
-A table is written to a fresh versioned folder first and only then pointed
-at by its catalog entry, so readers never see a half-written model, nor
-partitions of an earlier version. Views select from stored tables.
+Every version of a table is written to a folder of its own and registered as
+``name__<version>``. The name that readers use is a view of the current
+version. Replacing that view is one change in the catalog, so readers see the
+old version or the new one, whole, and never none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,9 @@ from ..session import new_run_id, warehouse_root
 DEFAULT_LAYER = "staging"
 STAGING, WAREHOUSE, REPORTING = "staging", "dwh", "rpt"
 
+# Properties of a published name: the table it shows, and the one before.
+CURRENT, PREVIOUS = "tripmart.current", "tripmart.previous"
+
 
 def layer_name(layer: str | None) -> str:
     """Trimmed layer name; an empty or missing name means ``staging``."""
@@ -45,14 +49,32 @@ class Layers:
     def read(self, layer: str | None, name: str) -> DataFrame:
         return self.spark.table(f"`{layer_name(layer)}`.`{name}`")
 
+    def stored(self, layer: str | None, name: str) -> str:
+        """Qualified name of the table that holds the current version of ``layer.name``, for changes in place."""
+        return f"`{layer_name(layer)}`.`{self._properties(layer, name)[CURRENT]}`"
+
+    def _properties(self, layer: str | None, name: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES `{layer_name(layer)}`.`{name}`").collect()}
+
+    def drop(self, layer: str | None, name: str) -> None:
+        """Take ``layer.name`` out of the catalog; its files stay."""
+        if self.exists(layer, name):
+            table = self.stored(layer, name)
+            self.spark.sql(f"DROP VIEW `{layer_name(layer)}`.`{name}`")
+            self.spark.sql(f"DROP TABLE {table}")
+
     def publish_table(
         self,
         df: DataFrame,
         layer: str | None,
         name: str,
         partition_by: Sequence[str] = (),
+        comments: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as a new version of ``layer.name`` and swap it in."""
+        """Write ``df`` as a new version of ``layer.name`` and switch to it.
+
+        ``comments`` describes columns, by their name in lower case.
+        """
         db = self.ensure(layer)
         parts = list(partition_by)
         schema = _with_parts_last(df, parts).schema
@@ -63,24 +85,37 @@ class Layers:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        return self.point_to(db, name, path, parts, schema)
+        return self.point_to(db, name, path, parts, schema, comments or {})
 
-    def point_to(self, layer: str, name: str, path: str, parts: list, schema: T.StructType) -> DataFrame:
-        """Make ``layer.name`` the table in the folder ``path``, with that folder's partitions only.
+    def point_to(self, layer: str, name: str, path: str, parts: list, schema: T.StructType, comments: Mapping[str, str]) -> DataFrame:
+        """Make ``layer.name`` show the table in the folder ``path``.
 
-        The new version is registered under a name of its own first, so the
-        swap is a drop and a rename in the catalog. The old version's files stay.
+        The version that it showed stays in the catalog until the next switch,
+        for queries that are still reading it. Files of old versions stay.
         """
         db = self.ensure(layer)
-        fq, fresh = f"`{db}`.`{name}`", f"`{db}`.`{name}__{path.rsplit('-', 1)[-1]}`"
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        version = f"{name}__{path.rsplit('-', 1)[-1]}"
+
+        def columns(kinds: bool) -> str:
+            described = {f.name: comments.get(f.name.lower(), "").replace("'", "\\'") for f in schema}
+            return ", ".join(
+                f"`{f.name}`" + (f" {f.dataType.simpleString()}" if kinds else "") + (f" COMMENT '{described[f.name]}'" if described[f.name] else "")
+                for f in schema
+            )
+
         partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        self.spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE `{db}`.`{version}` ({columns(True)}) USING parquet{partitioned} LOCATION '{path}'")
         if parts:
-            self.spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
-        self.spark.sql(f"DROP TABLE IF EXISTS {fq}")
-        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {fq}")
-        return self.spark.table(fq)
+            self.spark.sql(f"ALTER TABLE `{db}`.`{version}` RECOVER PARTITIONS")
+        shown = self._properties(db, name) if self.exists(db, name) else {}
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW `{db}`.`{name}` ({columns(False)})"
+            f" TBLPROPERTIES ('{CURRENT}' = '{version}', '{PREVIOUS}' = '{shown.get(CURRENT, '')}')"
+            f" AS SELECT * FROM `{db}`.`{version}`"
+        )
+        if shown.get(PREVIOUS):
+            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{shown[PREVIOUS]}`")
+        return self.read(db, name)
 
     def publish_view(self, df: DataFrame, layer: str | None, name: str, source: str | None = None) -> DataFrame:
         """Create the view ``layer.name`` with the columns of ``df``, for every session that shares the catalog.

@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.refresh import insert_rows
 from ..services import SERVICE_ORDER, SERVICES
 from ..session import ensure_utc, new_run_id, warehouse_root
 from .ingest import TRIP_COLUMNS, ingest_trip_files, ingest_zone_file, landed_name
-from .layers import Layers, rebalanced
+from .layers import Layers
 from .raw import read_raw_trips
 
 RAW_LAYER = "base"
@@ -56,34 +55,17 @@ DESCRIPTIONS = {
 }
 
 
-def create_raw_table(layers: Layers, service: str, layer: str = RAW_LAYER) -> str:
-    """Create the raw table of ``service`` with column comments if it is missing."""
-    spec = SERVICES[service]
-    db = layers.ensure(layer)
-    fq = f"`{db}`.`{spec.raw_table}`"
-    cols = [
-        f"`{f.name}` {f.dataType.simpleString()} COMMENT '{DESCRIPTIONS.get(f.name.lower(), f.name)}'"
-        for f in spec.raw_schema.fields
-    ]
-    cols.append(f"`pickup_date` date COMMENT '{DESCRIPTIONS['pickup_date']}'")
-    layers.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {fq} ({', '.join(cols)}) USING parquet PARTITIONED BY (pickup_date) "
-        f"LOCATION '{layers.root}/{db}/{spec.raw_table}'"
-    )
-    return fq
-
-
 def load_day_partitioned(layers: Layers, rows: DataFrame, service: str, layer: str = RAW_LAYER) -> DataFrame:
-    """Replace the raw table's contents with ``rows``, one partition per pickup day.
+    """Make ``rows`` the contents of the raw table of ``service``, one partition per pickup day.
 
-    Rows are grouped by day (split over several tasks for a busy day) so each
-    day lands in few files; NULL pickups go to the default (NULL) partition.
+    They are written to a new folder, and the table then switches to it: a
+    load that fails leaves the table as it was, and two loads at once don't
+    meet. A busy day is split over several tasks; trips without a pickup time
+    go to the NULL partition. Every column carries its description.
     """
     spec = SERVICES[service]
-    fq = create_raw_table(layers, service, layer)
-    with_day = rows.withColumn("pickup_date", F.to_date(F.col(spec.pickup)))
-    insert_rows(layers, rebalanced(with_day, ["pickup_date"]), layer, spec.raw_table, overwrite=True, mode="static")
-    return layers.spark.table(fq)
+    with_day = rows.select(*[F.col(f.name) for f in spec.raw_schema], F.to_date(F.col(spec.pickup)).alias("pickup_date"))
+    return layers.publish_table(with_day, layer, spec.raw_table, ["pickup_date"], DESCRIPTIONS)
 
 
 def load_raw_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
