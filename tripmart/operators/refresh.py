@@ -3,8 +3,8 @@
 * ``truncate_reload``: the table is replaced by the new rows (a fresh
   version swapped in, so no old row survives and readers never see a half
   load).
-* ``replace_range``: partitions inside an inclusive range are deleted, then
-  the new rows are loaded; partitions outside the range are untouched.
+* ``replace_range``: the new rows take the place of the partitions inside an
+  inclusive range; partitions outside the range are untouched.
 * ``merge_by_key``: rows of the source replace target rows with the same key;
   only the partitions the source touches are rewritten.
 
@@ -81,24 +81,41 @@ def _insert(layers: Layers, df: DataFrame, layer: str, name: str, overwrite: boo
     layers.spark.catalog.refreshTable(fq)
 
 
+def append_rows(layers: Layers, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
+    """Add ``df`` to ``layer.name``, creating it if it is missing; stored files stay as they are."""
+    if layers.exists(layer, name):
+        _insert(layers, df, layer, name, overwrite=False)
+    else:
+        layers.publish_table(df, layer, name, partition_by)
+
+
+def replace_partitions(layers: Layers, df: DataFrame, layer: str, name: str, column: str, values: Sequence[int]) -> None:
+    """Make ``df`` the rows of the partitions ``values`` of a stored table; those it has no rows for are dropped.
+
+    ``df`` may read the table: it is computed before anything changes, so a
+    failure in it leaves the table as it was.
+    """
+    checkpoint_dir(layers.spark)
+    df = df.checkpoint()
+    renewed = {row[0] for row in df.select(column).distinct().collect()}
+    if renewed:
+        _insert(layers, df, layer, name, overwrite=True)
+    left = set(values) - renewed
+    delete_partitions(layers, layer, name, column, [v for v in stored_partitions(layers, layer, name, column) if v in left])
+
+
 def replace_range(
     layers: Layers, df: DataFrame, layer: str, name: str, column: str, lo: int, hi: int
 ) -> DataFrame:
     """Make ``df`` the rows of the stored partitions with ``lo <= column <= hi``.
 
-    The load overwrites exactly the partitions ``df`` has rows for, so a rerun
-    with the same rows changes nothing; other partitions of the range are
-    emptied, and those outside it stay as they are.  ``df`` is computed before
-    anything changes, so a failure in it leaves the table as it was.
+    A rerun with the same rows changes nothing. Partitions outside the range
+    stay as they are, unless ``df`` has rows for them.
     """
     if not layers.exists(layer, name):
         return layers.publish_table(df, layer, name, [column])
-    checkpoint_dir(layers.spark)
-    df = df.checkpoint()
-    renewed = {row[0] for row in df.select(column).distinct().collect()}
-    _insert(layers, df, layer, name, overwrite=True)
-    left = [v for v in stored_partitions(layers, layer, name, column) if lo <= v <= hi and v not in renewed]
-    delete_partitions(layers, layer, name, column, left)
+    inside = [v for v in stored_partitions(layers, layer, name, column) if lo <= v <= hi]
+    replace_partitions(layers, df, layer, name, column, inside)
     return layers.read(layer, name)
 
 

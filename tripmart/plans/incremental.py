@@ -64,10 +64,8 @@ def withdraw_trips(layers: Layers, layer: str, name: str, withdrawn: DataFrame)
     if not months or not layers.exists(layer, name):
         return
     touched = layers.read(layer, name).where(F.col("yearmonth").isin(*months))
-    kept = touched.join(withdrawn, ["tripid", "yearmonth"], "left_anti").checkpoint()
-    refresh.overwrite_partitions(layers, kept, layer, name, "yearmonth")
-    left = {r.yearmonth for r in kept.select("yearmonth").distinct().collect()}
-    refresh.delete_partitions(layers, layer, name, "yearmonth", sorted(months - left))
+    kept = touched.join(withdrawn, ["tripid", "yearmonth"], "left_anti")
+    refresh.replace_partitions(layers, kept, layer, name, "yearmonth", sorted(months))
 
 
 def refresh_facts(
