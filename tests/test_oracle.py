@@ -40,6 +40,8 @@ for _name in (
     "base_number_variants",
     "zone_pair_report_reconciliation",
     "approx_top_zone_pairs",
+    "peak_trips_on_road",
+    "profile_raw_columns",
 ):
     JOBS[_name] = getattr(analysis_jobs, _name)
 JOBS["check_raw_row_counts"] = check_jobs.check_raw_row_counts

@@ -114,3 +114,13 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Stationary share of a damped random walk over the pickup-to-dropoff trip graph."""
     inputs = TripInputs(spark, data_dir, as_of)
     return flow_rank.zone_flow_rank(inputs.trips(), inputs.raw_zones)
+
+
+def peak_trips_on_road(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Greatest number of valid trips under way at once, per service and day."""
+    return analytics.peak_trips_on_road(TripInputs(spark, data_dir, as_of))
+
+
+def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every raw column per service and file month."""
+    return analytics.profile_raw_columns(TripInputs(spark, data_dir))

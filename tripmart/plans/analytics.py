@@ -353,3 +353,55 @@ def approx_top_zone_pairs(inputs: TripInputs, top: int = 20) -> DataFrame:
         F.desc("trips"), F.asc("pickup_locationid"), F.asc("dropoff_locationid")
     )
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r")
+
+
+def peak_trips_on_road(inputs: TripInputs) -> DataFrame:
+    """The most valid trips under way at one moment, per service and pickup date, and when that was first reached.
+
+    A trip counts from its pickup up to its dropoff. Every pickup adds one and
+    every dropoff takes one away, whatever day it falls on; a day's running
+    total starts from what the days before it left over. So a task handles one
+    day of a service, at most one row a second, however long trips last.
+    """
+    trips = inputs.valid_with_service("pickup_datetime", "dropoff_datetime").where("dropoff_datetime > pickup_datetime")
+    midnight = F.date_trunc("day", "pickup_datetime")
+    steps = [("pickup_datetime", 1, 1), ("dropoff_datetime", -1, 0), (midnight, 0, 0)]
+    moments = F.array(
+        *[F.struct((F.col(at) if isinstance(at, str) else at).alias("at"), F.lit(step).alias("step"), F.lit(begun).alias("begun")) for at, step, begun in steps]
+    )
+    changes = (
+        trips.select("industry_type_id", F.explode(moments).alias("moment"))
+        .select("industry_type_id", "moment.*", F.to_date("moment.at").alias("pickup_date"))
+        .groupBy("industry_type_id", "pickup_date", "at")
+        .agg(F.sum("step").alias("step"), F.sum("begun").alias("begun"))
+    )
+    day = Window.partitionBy("industry_type_id", "pickup_date").orderBy("at")
+    running = changes.withColumn("above", F.sum("step").over(day))
+    days = running.groupBy("industry_type_id", "pickup_date").agg(
+        F.sum("step").alias("left_over"),
+        F.sum("begun").alias("begun"),
+        F.max("above").alias("above"),
+        F.max_by("at", F.struct("above", -F.unix_micros("at"))).alias("peak_at"),
+    )
+    before = Window.partitionBy("industry_type_id").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("left_over").over(before), F.lit(0))
+    return days.withColumn("peak_trips", F.col("above") + carried).where("begun > 0").select("industry_type_id", "pickup_date", "peak_trips", "peak_at")
+
+
+def profile_raw_columns(inputs: TripInputs) -> DataFrame:
+    """Rows, NULLs and exact numbers of distinct values of every raw column, per service and file month.
+
+    All columns of a table are counted in one scan. -0.0 counts as 0.0 and all
+    NaN as one value; text is compared exactly.
+    """
+    profiles = []
+    for s in SERVICE_ORDER:
+        raw = inputs.raw(s)
+        columns = [c for c in raw.columns if c.lower() != "yearmonth"]
+        counts = [F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(c) for c in columns]
+        by_month = raw.groupBy("yearmonth").agg(F.count("*").alias("row_count"), *counts)
+        listed = F.explode(F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), f"{c}.filled", f"{c}.distinct_values") for c in columns]))
+        profiles.append(by_month.select(F.lit(s).alias("service"), "yearmonth", "row_count", listed.alias("c")))
+    return _union(profiles).select(
+        "service", "yearmonth", "c.column_name", "row_count", (F.col("row_count") - F.col("c.filled")).alias("null_rows"), "c.distinct_values"
+    )

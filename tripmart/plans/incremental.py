@@ -96,20 +96,45 @@ def refresh_facts(
             withdrawn = displaced_trips(tagged, stored, months).checkpoint()
             withdraw_trips(layers, staging_layer, name, withdrawn)
             withdraw_trips(layers, warehouse_layer, fact, withdrawn)
-        refresh.overwrite_partitions(layers, tagged, staging_layer, name, "yearmonth")
+        _replace_months(layers, tagged, staging_layer, name, months)
         valid[s] = keep_valid(tagged)
     metered = warehouse.fact_metered_trips(valid["yellow"], valid["green"])
     for_hire = warehouse.fact_for_hire_trips(valid["fhv"], valid["fhvhv"])
     return {
-        "fact_metered_trips": refresh.overwrite_partitions(
-            layers, metered, warehouse_layer, "fact_metered_trips", "yearmonth"
-        ),
-        "fact_for_hire_trips": refresh.overwrite_partitions(
-            layers, for_hire, warehouse_layer, "fact_for_hire_trips", "yearmonth"
-        ),
+        "fact_metered_trips": _replace_months(layers, metered, warehouse_layer, "fact_metered_trips", months),
+        "fact_for_hire_trips": _replace_months(layers, for_hire, warehouse_layer, "fact_for_hire_trips", months),
     }
 
 
+def _replace_months(layers: Layers, df: DataFrame, layer: str, name: str, months: list[int]) -> DataFrame:
+    """Make ``df`` the stored rows of the delivered months, also where a month has none left."""
+    if not layers.exists(layer, name):
+        return layers.publish_table(df, layer, name, ["yearmonth"])
+    refresh.replace_partitions(layers, df, layer, name, "yearmonth", months)
+    return layers.read(layer, name)
+
+
+def extend_dim_datetime(layers: Layers, months: list[int], staging_layer: str = STAGING, warehouse_layer: str = WAREHOUSE) -> DataFrame:
+    """Add the seconds of newly loaded file months to the stored datetime dimension.
+
+    Run it after ``refresh_facts`` with the months of that delivery: only their
+    partitions of the tagged tables are read, and only missing seconds are
+    written. Returns the whole dimension with ``is_new``, true for the rows
+    added now; a second run adds none.
+    """
+    fresh = {}
+    for s in SERVICE_ORDER:
+        tagged = layers.read(staging_layer, f"tag_{s}_trips")
+        fresh[s] = keep_valid(tagged.where(F.col("yearmonth").isin(months)))
+    checkpoint_dir(layers.spark)
+    stored = layers.read(warehouse_layer, "dim_datetime")
+    missing = warehouse.dim_datetime(fresh).join(stored, "datetime_id", "left_anti").checkpoint()
+    refresh.append_rows(layers, missing, warehouse_layer, "dim_datetime", [])
+    added = missing.select("datetime_id", F.lit(True).alias("is_new"))
+    whole = layers.read(warehouse_layer, "dim_datetime").join(added, "datetime_id", "left")
+    return whole.withColumn("is_new", F.coalesce("is_new", F.lit(False)))
+
+
 def fact_trip_keys(facts: dict[str, DataFrame]) -> DataFrame:
     """Both facts stacked on their service, time keys, location ids, month and count."""
     out = None
