@@ -157,7 +157,7 @@ def test_packed_pieces_hold_every_token_once(docs, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     # Made-up texts that hold the string of the tokenizer's special token.
-    marked = [(1000 + k, text, "v", 7, "r", 1) for k, text in enumerate(["one <|endoftext|> two<|endoftext|>", "<|endoftext|>", "<|endoftext|"])]
+    marked = [(1000 + k, text, "v", 7, "r", 1) for k, text in enumerate(["one <|endoftext|> two<|endoftext|>", "<|endoftext|>", "<|endoftext|", "a" + " " * 2_000_000 + "b", "\n" * 2_000_000])]
     rows, docs = rows + marked, docs.union(docs.sparkSession.createDataFrame(marked, SCHEMA))
     texts = {k: text or "" for k, text, *_ in rows}
     ids = {k: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for k, text in texts.items()}
@@ -260,6 +260,19 @@ def test_personal_data_by_pattern_and_by_model(spark, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+def test_long_entities_and_words_are_seen_whole(spark):
+    """Made-up contacts of many words, after a very long word, and in a very long run of numbers."""
+    whole = ["00 33 6 12 34 56 78", "jane at mail dot example dot org", "anna dot smith at example dot com"]
+    texts = [f"please write or call {entity} soon" for entity in whole]
+    texts += ["x" * 100 + ";(555)123-4567 and " + "y" * 300 + "(at)example.com", "7 " * 60_000 + "call 00 33 6 12 34 56 78 now"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {row["doc_id"]: [texts[row["doc_id"]][s["start"] : s["end"]] for s in row["spans"]] for row in rows}
+    for k, entity in enumerate(whole):
+        assert found[k] == [entity]
+    assert "y" * 300 + "(at)example.com" in found[3]
+    assert whole[0] in found[4]
+
+
 def test_patterns_equal_plain_searches():
     rng = random.Random(8)
     patterns = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import pytest
 
@@ -30,6 +31,10 @@ def test_archive_gives_back_every_page(spark, tmp_path):
         header, _, rest = bytes(row["record"]).partition(b"\r\n\r\n")
         assert header == row["header"] and rest == bytes(row["payload"]) + b"\r\n\r\n"
         assert f"Content-Length: {len(row['payload'])}".encode() in header
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        assert fields.keys() >= {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (fields["WARC-Type"] == "revisit")
 
 
 def test_damaged_payload_is_reported(spark, tmp_path):

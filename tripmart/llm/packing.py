@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tripmart.llm import text as tx
 from tripmart.llm.nnls import non_negative_least_squares
@@ -56,15 +57,29 @@ def byte_bpe(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """The ids of a text by the tokenizer in ``path``, without special tokens around it."""
+    try:
+        return byte_bpe(path).encode(text, allowed_special="all")
+    except ValueError:
+        # Its search gives up on about a million blanks in a row.
+        return _plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 _PIECES = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    encoder = byte_bpe(SparkFiles.get(tokenizer_file))
+    tokenizer = SparkFiles.get(tokenizer_file)
     for part in tx.sliced(batches):
         rows = []
         for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-            ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+            ids = np.array([*token_ids(tokenizer, text or ""), end_id], dtype="<u4")
             rows += [(doc_id, at, len(ids[at : at + window]), zlib.crc32(ids[at : at + window]), len(ids)) for at in range(0, len(ids), window)]
         yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], _PIECES.names)
 

@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in their usual form. A semi-Markov conditional random field then
-looks at whole spans of up to five words around digits and at-signs, and
+looks at whole spans of up to nine words around digits and at-signs, and
 adds spans that the patterns miss, such as phone numbers without a country
 code or addresses spelled with "at" and "dot".
 """
@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,12 @@ from tripmart.llm import text as tx
 from tripmart.llm.semi_markov import SemiMarkovField, decode, train
 
 KINDS = ("email", "ip", "card", "phone")
-_LONGEST = 5
+#: Words in the longest entity, such as a name and a domain of three parts each, spelled out.
+_LONGEST = 9
+#: Digits in the longest number that is one entity.
+_MOST_DIGITS = 19
+#: Longer runs of candidate words are decoded in windows, each with so many words around it that don't count.
+_WINDOW, _MARGIN = 1000, 50
 _FEATURES = 256
 _PER_SPAN = 15
 
@@ -37,6 +44,9 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Words around which the model looks for spans.
 _HINT = re.compile(r"[0-9@]|[\[(]at[\])]|^\W?dot\W?$", re.IGNORECASE)
 _SPELLED = re.compile(r"[\[( ]dot[\]) ]|[\[(]at[\])]", re.IGNORECASE)
+_AT = re.compile(r" ?[\[(]at[\])] ?| at | ?@ ?")
+_DOT = re.compile(r" ?[\[(]dot[\])] ?| dot ")
+_NAME = re.compile(r"[\w+-]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -79,17 +89,21 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _is_address(span: str) -> bool:
+    """Whether a span in small letters is an e-mail address, its signs perhaps written as words."""
+    name, at, domain = _DOT.sub(".", _AT.sub("@", span)).partition("@")
+    return at != "" and "." in domain and all(_NAME.fullmatch(part) for part in (*name.split("."), *domain.split(".")))
+
+
 def _span_features(span: str, words: int) -> list[int]:
     """What a whole span looks like, as numbers below ``_FEATURES``; each group of numbers is one question."""
-    if len(span) > 80:
-        return [1, 2]
     digits = re.sub(r"[^0-9]", "", span)
     letters = sum(c.isalpha() for c in span)
     groups = [len(g) for g in re.findall(r"[0-9]+", span)]
     dots, low = span.count("."), span.lower()
-    octets = len(groups) == 4 and all(int(g) < 256 for g in re.findall(r"[0-9]+", span))
-    spelled = re.fullmatch(r"[\w.+-]+ ?[\[(]?(?:at|@)[\])]? ?[\w-]+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]+)+", low) is not None
-    if words > 1 and letters and not spelled:
+    octets = len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in re.findall(r"[0-9]+", span))
+    spelled = _is_address(low)
+    if words > 1 and not spelled and (letters or len(digits) > _MOST_DIGITS):
         return [-1]  # only a spelled address mixes several words with letters
     number = not letters and re.fullmatch(r"[+(]?[0-9][0-9 ().\-]*", span) is not None
     return [
@@ -115,9 +129,12 @@ def _sequence_features(text: str, words: list[tuple[int, int]], size: int) -> np
     """Features of every segment of a run of words, padded to ``size`` words."""
     out = np.zeros((size, _LONGEST, _PER_SPAN), dtype=np.int16)
     out[:, 1:, 0] = -1
-    hints = [bool(_HINT.search(text[a : min(b, a + 80)])) for a, b in words]
+    hints = [bool(_HINT.search(text[a:b])) for a, b in words]
+    digits = tx.sums_before(np.array([len(_DIGITS.findall(text[a:b])) for a, b in words])).tolist()
     for first in range(len(words)):
         for count in range(1, min(_LONGEST, len(words) - first) + 1):
+            if count > 1 and digits[first + count] - digits[first] > 2 * _MOST_DIGITS:
+                break
             if count == 1 or any(hints[first : first + count]):
                 start, end = _trimmed(text, words[first][0], words[first + count - 1][1])
                 found = _span_features(text[start:end], count)
@@ -147,12 +164,14 @@ def _examples(count: int, seed: int = 11) -> Iterator[tuple[list[tuple[str, int]
         (2, lambda: octets(".")), (2, lambda: octets("[.]")), (2, lambda: octets(" . ").replace(" ", "", 3)),
         (3, card), (3, lambda: fours(card(), " ")), (3, lambda: fours(card(), "-")), (3, lambda: fours(card(), ".")),
         (4, lambda: "+1 ({}) {}-{}".format(*number(3, 3, 4))), (4, lambda: "({}) {}-{}".format(*number(3, 3, 4))), (4, lambda: "-".join(number(3, 3, 4))),
+        (1, lambda: f"{name()} dot {name()} at {name()} dot com"), (1, lambda: f"{name()} at {name()} dot {name()} dot org"),
+        (4, lambda: "00 {} {} {} {} {} {}".format(*number(2, 1, 2, 2, 2, 2))), (4, lambda: "00 {} {} {} {}".format(*number(2, 3, 3, 4))),
         (4, lambda: ".".join(number(3, 3, 4))), (4, lambda: "+{} {} {}".format(*number(2, 3, 7))), (4, lambda: "00{} {} {}".format(*number(2, 3, 6))),
     ]
     plain = [
         lambda: number(4)[0], lambda: f"${number(3)[0]}.{number(2)[0]}", lambda: f"{rng.randint(1, 9)}.0", lambda: "20{}-{}-{}".format(*number(2, 2, 2)),
         lambda: "{}:{}".format(*number(2, 2)), wrong_card, lambda: fours(wrong_card(), " "), lambda: f"{rng.getrandbits(120):x}", lambda: number(rng.randint(1, 9))[0],
-        lambda: " ".join(number(1, 2, 1, 3)), lambda: "{}.{}.{}".format(*number(1, 2, 1)), lambda: f"{name()}{number(2)[0]}", lambda: f"{name()} at {name()}",
+        lambda: " ".join(number(1, 2, 1, 3)), lambda: " ".join(number(*[rng.randint(1, 3)] * rng.randint(4, 9))), lambda: "{}.{}.{}".format(*number(1, 2, 1)), lambda: f"{name()}{number(2)[0]}", lambda: f"{name()} at {name()}",
         lambda: f"{name()} dot {name()}", lambda: f"{name()} at {name()}. {name()}", lambda: "{}/{}".format(*number(2, 4)), lambda: f"@{name()}", lambda: number(rng.randint(11, 20))[0], lambda: "{}-{}".format(*number(4, 4)),
     ]
     for _ in range(count):
@@ -164,9 +183,9 @@ def _examples(count: int, seed: int = 11) -> Iterator[tuple[list[tuple[str, int]
 
 
 @lru_cache(maxsize=1)
-def learn_spans(count: int = 600) -> SemiMarkovField:
+def learn_spans(count: int = 800) -> SemiMarkovField:
     """The model, learned from made-up lines with known spans; the same on every call."""
-    size, lines = 22, [line for line in _examples(count) if sum(len(part.split()) for part, _ in line) <= 22]
+    size, lines = 26, [line for line in _examples(count) if sum(len(part.split()) for part, _ in line) <= 26]
     features, gold = np.empty((len(lines), size, _LONGEST, _PER_SPAN), dtype=np.int16), np.zeros((len(lines), size, _LONGEST, len(KINDS) + 1))
     for row, line in enumerate(lines):
         at = 0
@@ -188,7 +207,7 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     words = [m.span() for m in _WORD.finditer(text)]
     begin = end = None
     for k, (a, b) in enumerate(words):
-        if _HINT.search(text, a, min(b, a + 80)) if b - a > 4 else _HINT.search(text[a:b]):
+        if _HINT.search(text[a:b]):
             if end is not None and k - _LONGEST > end:
                 yield words[begin : end + 1]
                 begin = None
@@ -198,22 +217,30 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
         yield words[begin : end + 1]
 
 
+def _windows(run: list[tuple[int, int]]) -> Iterator[tuple[list[tuple[int, int]], int, int]]:
+    """A run in parts of bounded size: words, and the first and last place at which a span counts if it begins there."""
+    for core in range(0, len(run), _WINDOW):
+        start = max(0, core - _MARGIN)
+        yield run[start : core + _WINDOW + _MARGIN], core - start, core - start + _WINDOW
+
+
 def learned_spans(texts: list[str], field: SemiMarkovField) -> dict[int, list[tuple[int, int, str]]]:
     """Spans that the model finds, by text number."""
-    runs = [(k, words) for k, text in enumerate(texts) if _DIGITS.search(text) or "@" in text or _SPELLED.search(text) for words in _runs(text)]
+    hinted = (k for k, text in enumerate(texts) if _DIGITS.search(text) or "@" in text or _SPELLED.search(text))
+    runs = [(k, *window) for k in hinted for run in _runs(texts[k]) for window in _windows(run)]
     runs.sort(key=lambda run: len(run[1]))
     found: dict[int, list[tuple[int, int, str]]] = {}
     low = 0
     while low < len(runs):
         # Batches of runs of like length, of bounded size when padded.
         high = low + 1
-        while high < len(runs) and len(runs[high][1]) <= 1.3 * len(runs[low][1]) + 4 and (high - low) * len(runs[high][1]) < 20_000:
+        while high < len(runs) and len(runs[high][1]) <= 1.3 * len(runs[low][1]) + 4 and (high - low) * len(runs[high][1]) < 8_000:
             high += 1
         size = len(runs[high - 1][1])
-        features = np.stack([_sequence_features(texts[k], words, size) for k, words in runs[low:high]])
+        features = np.stack([_sequence_features(texts[k], words, size) for k, words, *_ in runs[low:high]])
         for row, first, count, kind in decode(field, features):
-            k, words = runs[low + row]
-            if first + count <= len(words):
+            k, words, core, after = runs[low + row]
+            if core <= first < after and first + count <= len(words):
                 found.setdefault(k, []).append((*_trimmed(texts[k], words[first][0], words[first + count - 1][1]), KINDS[kind - 1]))
         low = high
     return found
@@ -221,7 +248,11 @@ def learned_spans(texts: list[str], field: SemiMarkovField) -> dict[int, list[tu
 
 def _all_spans(base: list[tuple[int, int, str]], more: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """``base`` and those of ``more`` that overlap none of it."""
-    added = [span for span in more if not any(span[0] < end and start < span[1] for start, end, _ in base)] if more else []
+    starts, added = [start for start, *_ in base], []
+    furthest = [0, *accumulate((end for _, end, _ in base), max)]
+    for span in more:
+        if furthest[bisect_left(starts, span[1])] <= span[0]:
+            added.append(span)
     return sorted([*base, *added], key=lambda span: (span[0], KINDS.index(span[2])))
 
 

@@ -29,7 +29,8 @@ class SemiMarkovField:
         ``features`` lists the features of each segment; 0 stands for none,
         and a first feature of -1 for a segment that can't be.
         """
-        out = self.weights[np.maximum(features, 0)].sum(axis=3)
+        out, known = np.zeros((*features.shape[:3], self.weights.shape[1])), features[..., 0] > 0
+        out[known] = self.weights[features[known]].sum(axis=1)
         out[features[..., 0] < 0] = _NEVER
         out[:, :, 1:, 0] = _NEVER
         return out
@@ -44,13 +45,11 @@ def _log_sum(values: np.ndarray | list[np.ndarray], axis: int) -> np.ndarray:
 def _forward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Log-sums over all labellings of the words before each place, by the last type."""
     count, words, longest, types = scores.shape
-    ends = np.full((count, words + 1, types), _NEVER)
+    ends, moved = np.full((2, count, words + 1, types), _NEVER)
     ends[:, 0, 0] = 0
     for place in range(1, words + 1):
-        options = [
-            _log_sum(ends[:, place - k, :, None] + moves, axis=1) + scores[:, place - k, k - 1]
-            for k in range(1, min(longest, place) + 1)
-        ]
+        moved[:, place - 1] = _log_sum(ends[:, place - 1, :, None] + moves, axis=1)
+        options = [moved[:, place - k] + scores[:, place - k, k - 1] for k in range(1, min(longest, place) + 1)]
         ends[:, place] = _log_sum(options, axis=0)
     return ends
 
@@ -61,11 +60,8 @@ def _backward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     starts = np.full((count, words + 1, types), _NEVER)
     starts[:, words] = 0
     for place in range(words - 1, -1, -1):
-        options = [
-            _log_sum(moves + (scores[:, place, k - 1] + starts[:, place + k])[:, None, :], axis=2)
-            for k in range(1, min(longest, words - place) + 1)
-        ]
-        starts[:, place] = _log_sum(options, axis=0)
+        options = [scores[:, place, k - 1] + starts[:, place + k] for k in range(1, min(longest, words - place) + 1)]
+        starts[:, place] = _log_sum(moves + _log_sum(options, axis=0)[:, None, :], axis=2)
     return starts
 
 
@@ -73,7 +69,8 @@ def train(features: np.ndarray, gold: np.ndarray, n_features: int, steps: int =
     """Fit to sequences whose true segments ``gold`` marks (by sequence, first word, length and type)."""
     types = gold.shape[3]
     field = SemiMarkovField(np.zeros((n_features, types)), np.zeros((types, types)))
-    flat = np.maximum(features, 0).reshape(-1, features.shape[3])
+    known = features[..., 0] > 0
+    flat = features[known]
     moments = [[np.zeros_like(part), np.zeros_like(part)] for part in (field.weights, field.moves)]
     for step in range(1, steps + 1):
         scores = field.scores(features)
@@ -86,7 +83,7 @@ def train(features: np.ndarray, gold: np.ndarray, n_features: int, steps: int =
             pairs = np.exp(ends[:, :last, :, None] + field.moves + arrive[:, :, None, :] - total[:, None, None, None])
             expected[:, :last, k - 1] = pairs.sum(axis=2)
             moved += pairs.sum(axis=(0, 1))
-        surplus = (expected - gold).reshape(-1, types)
+        surplus = (expected - gold)[known]
         gradient = np.stack([np.bincount(flat.ravel(), weights=np.repeat(surplus[:, t], flat.shape[1]), minlength=n_features) for t in range(types)], axis=1)
         gradient[0] = 0
         for part, slope, (mean, square) in zip((field.weights, field.moves), (gradient, moved - _gold_moves(gold)), moments):
@@ -112,21 +109,20 @@ def decode(field: SemiMarkovField, features: np.ndarray) -> list[tuple[int, int,
     count, words, longest, types = scores.shape
     best = np.full((count, words + 1, types), _NEVER)
     best[:, 0, 0] = 0
-    back = np.zeros((count, words + 1, types, 2), dtype=np.int32)
+    # The best way to arrive at each place with each next type, and the type before it.
+    arrived, before = np.full((count, words + 1, types), _NEVER), np.zeros((count, words + 1, types), dtype=np.int8)
+    lengths = np.ones((count, words + 1, types), dtype=np.int8)
     for place in range(1, words + 1):
-        for k in range(1, min(longest, place) + 1):
-            came = best[:, place - k, :, None] + field.moves
-            value = came.max(axis=1) + scores[:, place - k, k - 1]
-            better = value > best[:, place]
-            best[:, place][better] = value[better]
-            back[:, place, :, 0][better] = k
-            back[:, place, :, 1][better] = came.argmax(axis=1)[better]
+        came = best[:, place - 1, :, None] + field.moves
+        arrived[:, place - 1], before[:, place - 1] = came.max(axis=1), came.argmax(axis=1)
+        options = np.stack([arrived[:, place - k] + scores[:, place - k, k - 1] for k in range(1, min(longest, place) + 1)])
+        best[:, place], lengths[:, place] = options.max(axis=0), options.argmax(axis=0) + 1
     found = []
     for row in range(count):
         place, kind = words, int(best[row, words].argmax())
         while place > 0:
-            length, before = back[row, place, kind]
+            length = int(lengths[row, place, kind])
             if kind:
-                found.append((row, place - int(length), int(length), kind))
-            place, kind = place - int(length), int(before)
+                found.append((row, place - length, length, kind))
+            place, kind = place - length, int(before[row, place - length, kind])
     return found

@@ -9,10 +9,14 @@ functions, so Spark alone reads and writes the archive, on any storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EMPTY_LINE = "\r\n\r\n"
+#: What a revisit record says of itself: its payload is that of the record it refers to.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -27,7 +31,7 @@ def _payload() -> Column:
     return F.coalesce(F.col("html").cast("binary"), F.lit(b""))
 
 
-def page_headers(pages: DataFrame, min_payload: int = 0) -> DataFrame:
+def page_headers(pages: DataFrame, min_payload: int = 0, captured_at: datetime | None = None) -> DataFrame:
     """WARC header blocks of ``pages`` (page_id, url, html), as (header, payload_sha256).
 
     The payload is the html in UTF-8, empty if null. Of the pages with one
@@ -35,17 +39,21 @@ def page_headers(pages: DataFrame, min_payload: int = 0) -> DataFrame:
     is a ``response`` and the others are ``revisit`` records that name it;
     pages with smaller payloads are all responses. A page without page_id
     revisits the page that holds its payload, or is a response if none does.
+    ``captured_at`` (UTC; default: now) is the date of all records.
     Only digests take part in the search for equal payloads.
     """
     described = pages.select("page_id", "url", F.sha2(_payload(), 256).alias("payload_sha256"), base32_sha1(_payload()).alias("digest"), F.length(_payload()).alias("bytes"))
     holders = described.where((F.col("bytes") >= min_payload) & F.col("page_id").isNotNull()).groupBy("payload_sha256").agg(F.min("page_id").alias("holder"))
     revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
+    date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
+        F.when(revisit, F.lit(f"WARC-Profile: {_SAME_PAYLOAD}")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("holder").cast("string"), F.lit(">"))),
         F.concat(F.lit("Content-Length: "), F.col("bytes").cast("string")),
     ]
@@ -63,9 +71,9 @@ def write_archive(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     headers.select("header", "payload_sha256").write.option("compression", "zstd").parquet(f"{path}/records")
 
 
-def archive_pages(pages: DataFrame, path: str, min_payload: int = 0) -> None:
+def archive_pages(pages: DataFrame, path: str, min_payload: int = 0, captured_at: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to a new archive at ``path``."""
-    write_archive(page_headers(pages, min_payload), pages.select(_payload().alias("payload")), path)
+    write_archive(page_headers(pages, min_payload, captured_at), pages.select(_payload().alias("payload")), path)
 
 
 def _verified_payloads(spark: SparkSession, path: str) -> DataFrame:
