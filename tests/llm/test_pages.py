@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 
 import pytest
@@ -76,3 +77,30 @@ def test_models_tell_urls_without_a_rule_apart(spark):
     rows += [(900, "http://other.net/news/article-7.html"), (901, "http://win.net/casino?bonus=9")]
     got = {r["page_id"]: r["verdict"] for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
     assert (got[900], got[901]) == ("allow", "block")
+
+
+def test_models_judge_the_urls_of_a_rule_they_never_saw(spark):
+    """Made-up pages: each rule in turn is taken away, and its URLs are judged by what the other rules teach."""
+    rng = random.Random(4)
+    kinds = {"allow": ("news", "docs", "library", "museum"), "block": ("casino", "bonus", "poker", "jackpot")}
+    rules = [Rule(verdict, f"{verdict[0]}{k}.com", "/x/") for verdict in kinds for k in range(4)]
+
+    def url(verdict: str, host: str) -> str:
+        words = [rng.choice(kinds[verdict]) for _ in range(3)]
+        return f"https://{words[0]}.{host}/x/{words[1]}-{words[2]}/{rng.randrange(1000)}"
+
+    urls = [(rule, url(rule.verdict, rule.host)) for rule in rules for _ in range(60)]
+    pages = spark.createDataFrame([(k, address) for k, (_, address) in enumerate(urls)], "page_id long, url string")
+    right = 0
+    for held_out in (rules[0], rules[5]):
+        got = filter_urls(pages, [rule for rule in rules if rule is not held_out]).where("rule is null").collect()
+        assert len(got) == 60
+        right += sum(row["verdict"] == held_out.verdict for row in got)
+    assert right >= 114
+
+
+def test_ordinary_pages_on_unseen_hosts_are_allowed(spark):
+    """Made-up pages that differ only in the host and folder that the rules name."""
+    rows = [(k, f"http://site{k}.{start}/{k}") for k, start in enumerate(["org", "com/ads", "bad.org/x", "net", "net/ads"] * 100)]
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).where("rule is null").collect()
+    assert len(got) == 200 and sum(row["verdict"] == "allow" for row in got) >= 190

@@ -5,10 +5,15 @@ that rules allow and one from those that rules block. Each predicts a
 character from up to three before it, blending shorter contexts in where
 longer ones were rarely seen. A URL without a rule is judged by the difference
 of its two log-likelihoods per character.
+
+What the rules themselves name says which rule fits, not what kind of page it
+is. So the models neither learn nor score a host's ending and a path's first
+folders that occur in a rule.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -62,6 +67,15 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def beyond_rules(url: Column, host: Column, path: Column, rules: Sequence[Rule]) -> Column:
+    """What is left of a URL without its top-level domain and the host names and folders that any of the rules names."""
+    names = "|".join(re.escape(name) for name in sorted({name for rule in rules for name in rule.host.split(".")}))
+    starts = {start for rule in rules for start in (rule.path, rule.path[: rule.path.rfind("/") + 1])}
+    folders = "|".join(re.escape(start) for start in sorted(starts, key=lambda start: (-len(start), start)))
+    own_name = F.regexp_replace(F.regexp_replace(host, r"(^|\.)[^.]*$", ""), rf"((^|\.)({names}))+$", "")
+    return F.concat(own_name, F.lit("/"), F.regexp_replace(path, f"^({folders})/*", ""), F.regexp_extract(url, r"(?s)[?#].*$", 0))
+
+
 def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each character of all URLs, the code of it and the ``ORDER`` symbols before it, and its URL's number."""
     data, offsets = tx.utf8(column)
@@ -87,19 +101,19 @@ def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
 
 
 def learn_ratio(urls: DataFrame) -> np.ndarray:
-    """Log-likelihood difference (allow less block) of each symbol after each context, from all of ``urls`` (url, verdict)."""
+    """Log-likelihood difference (allow less block) of each symbol after each context, from all of ``urls`` (shown, verdict)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, _SYMBOLS ** (ORDER + 1)), dtype=np.int64)
-        for part in tx.sliced(batches, "url"):
-            codes, owner = _contexts(part.column("url"))
+        for part in tx.sliced(batches, "shown"):
+            codes, owner = _contexts(part.column("shown"))
             allowed = part.column("allowed").to_numpy(zero_copy_only=False)[owner]
             for side in (0, 1):
                 totals[side] += np.bincount(codes[allowed == side], minlength=totals.shape[1])
         side, code = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(side), pa.array(code), pa.array(totals[side, code])], ["allowed", "code", "n"])
 
-    labelled = urls.where("url is not null").select("url", (F.col("verdict") == "allow").cast("int").alias("allowed"))
+    labelled = urls.where("shown is not null").select("shown", (F.col("verdict") == "allow").cast("int").alias("allowed"))
     summed = labelled.mapInArrow(count, "allowed long, code long, n long").groupBy("allowed", "code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, _SYMBOLS ** (ORDER + 1)))
     counts[summed["allowed"].to_numpy(), summed["code"].to_numpy()] = summed["n"].to_numpy()
@@ -107,7 +121,7 @@ def learn_ratio(urls: DataFrame) -> np.ndarray:
 
 
 def score_urls(pages: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``pages`` with llr: the mean log-likelihood difference of the characters of ``url``, 0 for an empty or null one."""
+    """``pages`` with llr: the mean log-likelihood difference of the characters of ``shown``, 0 for an empty or null one."""
     shared = pages.sparkSession.sparkContext.broadcast(ratio)
 
     @F.pandas_udf("double")
@@ -117,7 +131,7 @@ def score_urls(pages: DataFrame, ratio: np.ndarray) -> DataFrame:
         sums = np.bincount(owner, weights=shared.value[codes], minlength=len(column))
         return pd.Series(sums / np.maximum(np.bincount(owner, minlength=len(column)), 1))
 
-    return pages.withColumn("llr", llr("url"))
+    return pages.withColumn("llr", llr("shown"))
 
 
 def calibrate(allowed: DataFrame, keep_share: float) -> float:
@@ -141,17 +155,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], keep_share: float = KEE
 
     ``verdict`` is that of the longest fitting rule (``rule``, as host and
     path), else ``allow`` if the URL looks more like allowed ones, or at least as
-    much so as the share ``keep_share`` of them. The models learn from all URLs for which a rule decides; if
-    those are all of one kind, or there are none, a URL without a rule is
-    allowed. A null url has an empty host and path and no rule. One row per
+    much so as the share ``keep_share`` of them. The models learn from what
+    ``beyond_rules`` leaves of URLs for which a rule decides, two thirds of all
+    hosts; the others set the threshold. If those URLs are
+    all of one kind, or there are none, a URL without a rule is allowed. A null url has an empty host and path and no rule. One row per
     input row; further columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.select("page_id", "url", "host", "path", "found.rule", F.col("found.verdict").alias("verdict"))
+    shown = beyond_rules(F.col("url"), F.col("host"), F.col("path"), rules).alias("shown")
+    judged = judged.select("page_id", "host", "path", shown, "found.rule", F.col("found.verdict").alias("verdict"))
     ruled = judged.where("verdict is not null")
     both = {row["verdict"] for row in ruled.select("verdict").distinct().collect()} == {"allow", "block"}
-    scored = score_urls(judged, learn_ratio(ruled) if both else np.zeros(_SYMBOLS ** (ORDER + 1), dtype=np.float32))
-    threshold = calibrate(scored.where("verdict = 'allow'"), keep_share) if both else 0.0
+    # Hosts that the models know look better than others, so the threshold comes from hosts that they don't.
+    unseen = F.pmod(F.xxhash64("host"), F.lit(3)) == 0
+    scored = score_urls(judged, learn_ratio(ruled.where(~unseen)) if both else np.zeros(_SYMBOLS ** (ORDER + 1), dtype=np.float32))
+    threshold = calibrate(scored.where(unseen & (F.col("verdict") == "allow")), keep_share) if both else 0.0
     verdict = F.coalesce("verdict", F.when(F.col("llr") >= threshold, "allow").otherwise("block"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "llr")
