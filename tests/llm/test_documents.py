@@ -214,10 +214,8 @@ def test_toxicity_learns_insults_and_not_identity_terms(spark, nothing):
     probe = spark.createDataFrame([(1, "the muslim man"), (2, "the christian man"), (3, None), (4, "")], "doc_id long, text string")
     fair = {r["doc_id"]: r["score"] for r in score_toxicity(probe, model).collect()}
     plain = {r["doc_id"]: r["score"] for r in score_toxicity(probe, learn_toxicity(docs, marked, groups=())).collect()}
-    assert abs(fair[1] - fair[2]) < abs(plain[1] - plain[2]) and fair[3] == fair[4]
-    # Neither words nor stems carry a group's weight past a strong penalty.
-    strict = {r["doc_id"]: r["score"] for r in score_toxicity(probe, learn_toxicity(docs, marked, fairness=100.0)).collect()}
-    assert abs(strict[1] - strict[2]) < 0.05
+    # Neither words nor stems carry a group's weight past the penalty.
+    assert abs(fair[1] - fair[2]) < 0.05 < abs(plain[1] - plain[2]) and fair[3] == fair[4]
     assert {r["score"] for r in score_toxicity(probe, learn_toxicity(nothing, marked.limit(0))).collect()} == {0.5}
 
 

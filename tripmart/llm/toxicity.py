@@ -1,10 +1,12 @@
 """A toxicity classifier that doesn't lean on identity terms.
 
-Logistic regression on the distinct words and word stems of a text. For every labelled text
-that mentions a group, a counterfactual names another group of the same kind
-instead, and the training loss adds the squared changes of the score that
-the words and their stems make. So a
-group's mere name moves the score as little as any other group's does.
+Logistic regression on the distinct words and word stems of a text. For every
+labelled text that mentions a group, a counterfactual names another group of
+the same kind instead. To every text, whether it mentions a group or not, a
+sentence is added that names one, and then another. The training loss adds the
+squared changes of the score that the words and their stems make. So a group's
+mere name moves the score as little as any other group's does, also where the
+labelled texts never mention it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ IDENTITY_TERMS = (
 MAX_LABELLED = 20_000
 #: Standard deviations by which a word's share of toxic texts must differ from the average.
 MIN_DEVIATION = 4.0
+#: Weight of the counterfactual changes against the log loss. Where labels blame one group, neutral mentions of it
+#: then score within a few hundredths of those of others.
+FAIRNESS = 100.0
 _BUCKETS = 1 << 20
 _STEM = 4
 
@@ -94,6 +99,22 @@ def _counterfactuals(words: np.ndarray, texts: np.ndarray, groups: Sequence[Sequ
     return tuple(np.concatenate(column) for column in zip(*changes))
 
 
+def _added_sentences(groups: Sequence[Sequence[str]], row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What changes when an added sentence names the next of a group instead: (buckets, rows, signs), rows from ``row`` on.
+
+    The change is the same for every text, so each pair of terms has one row for words and one for stems.
+    """
+    changes = [(-1, row, 0.0)]
+    for terms in map(_terms, groups):
+        for buckets in terms:
+            for k, bucket in enumerate(buckets):
+                changes += [(bucket, row, -1.0), (buckets[(k + 1) % len(buckets)], row, 1.0)]
+                row += 1
+    buckets, rows, signs = (np.array(column) for column in zip(*changes))
+    known = buckets >= 0
+    return buckets[known].astype(np.int64), rows[known].astype(np.int64), signs[known].astype(float)
+
+
 def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, groups: Sequence[Sequence[str]], fairness: float, decay: float, steps: int = 150) -> ToxicityModel:
     """Weights that minimise log loss + fairness * squared counterfactual changes + decay * squared weights.
 
@@ -112,19 +133,22 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, groups: Sequence[Sequenc
             useful[buckets[buckets >= 0]] = True
     texts = [words[useful[words]].astype(np.int64) for words in texts]
     words, texts = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(words) for words in texts])
-    swap_words, swap_rows, signs = _counterfactuals(words, texts, groups)
+    count = max(1, len(toxic))
+    swaps = _counterfactuals(words, texts, groups), _added_sentences(groups, 2 * count)
+    swap_words, swap_rows, signs = (np.concatenate(column) for column in zip(*swaps))
+    times = np.where(swap_rows < 2 * count, 1, count)
     used = np.flatnonzero(useful)
     column = np.searchsorted(used, words)
     swap_column = np.searchsorted(used, swap_words)
-    weights, count = np.zeros(len(used) + 1), max(1, len(toxic))
+    weights = np.zeros(len(used) + 1)
     weights[-1] = np.log((toxic.sum() + 1) / (count - toxic.sum() + 1))
     moment, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         logits = np.bincount(texts, weights=weights[column], minlength=count)[:count] + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic
         gradient = np.append(np.bincount(column, weights=error[texts], minlength=len(used)), error.sum()) / count
-        change = np.bincount(swap_rows, weights=signs * weights[swap_column], minlength=2 * count)
-        gradient[:-1] += 2 * fairness / count * np.bincount(swap_column, weights=signs * change[swap_rows], minlength=len(used))
+        change = np.bincount(swap_rows, weights=signs * weights[swap_column], minlength=1)
+        gradient[:-1] += 2 * fairness / count * np.bincount(swap_column, weights=times * signs * change[swap_rows], minlength=len(used))
         gradient[:-1] += 2 * decay * weights[:-1]
         moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -138,7 +162,7 @@ def learn_toxicity(
     labels: DataFrame,
     groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = MAX_LABELLED,
-    fairness: float = 1.0,
+    fairness: float = FAIRNESS,
     decay: float = 1e-4,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
