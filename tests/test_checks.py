@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.jobs import check_jobs
 from tripmart.operators import checks
-from tripmart.plans import quality
+from tripmart.plans import quality, reports
 from tripmart.plans.context import TripInputs
 from tripmart.sources.layers import Layers
 
@@ -57,3 +59,22 @@ def test_relationships_of_stored_tables_equal_those_computed_from_raw_trips(spar
     assert not [f for f in stored.inputFiles() if "raw_" in f]
     planned = quality.fact_relationships(TripInputs(spark, small_dir, as_of))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, planned.collect()))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_report_checks_count_rows_of_the_reports(spark, request, folder):
+    inputs = TripInputs(spark, request.getfixturevalue(folder), "2024-01-01 00:00:00")
+    trips, zones = inputs.trips().cache(), inputs.zones
+    tables = {
+        "monthly_trips_by_industry": (reports.monthly_trips_by_industry(trips, zones, inputs.dim_industry_type()), 2, trips.where("yearmonth div 100 = 2021")),
+        "monthly_trips_by_zone_pair": (reports.monthly_trips_by_zone_pair(trips, zones), 10, trips),
+        "yearly_trips_by_zone_pair": (reports.yearly_trips_by_zone_pair(trips, zones), 10, trips),
+    }
+    expected = {}
+    for name, (report, key, due) in tables.items():
+        rows = [tuple(row) for row in report.collect()]
+        keys = Counter(row[:key] for row in rows)
+        expected[name, "not_null"] = sum(None in row for row in rows)
+        expected[name, "unique"] = sum(n for n in keys.values() if n > 1)
+        expected[name, "complete"] = due.count() - sum(row[2 if key == 2 else -1] for row in rows)
+    assert {tuple(row)[:2]: row[2] for row in quality.report_tables(inputs).collect()} == expected

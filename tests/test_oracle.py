@@ -42,6 +42,7 @@ for _name in (
     "approx_top_zone_pairs",
     "peak_trips_on_road",
     "profile_raw_columns",
+    "fare_benchmarks",
 ):
     JOBS[_name] = getattr(analysis_jobs, _name)
 JOBS["check_raw_row_counts"] = check_jobs.check_raw_row_counts

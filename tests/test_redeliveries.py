@@ -136,6 +136,32 @@ def test_affiliations_are_compared_with_the_last_month_that_has_any(spark):
     assert len(got) == len(set(got)) and set(map(tuple, got)) == expected
 
 
+def test_missing_affiliations_come_from_the_last_trip_before(spark):
+    deliveries, rows = made_up(12)
+    trips = [(d[0], *row) for file, d in in_force(deliveries).items() if file[1] == "fhv" for row in rows[d[0]]]
+    spelled = lambda text: (text or "").strip().upper() or None
+    expected = []
+    for number, base, affiliated, _, pickup, *rest in trips:
+        own, found = spelled(affiliated), None
+        if not own and pickup and spelled(base):
+            used = [(p, spelled(a)) for _, b, a, _, p, *_ in trips if spelled(a) and p and p <= pickup and spelled(b) == spelled(base)]
+            found = min((a for p, a in used if p == max(p for p, _ in used)), default=None)
+        expected.append((number, base, affiliated, pickup, *rest, own or found, found is not None))
+    got = redeliveries.fill_missing_affiliations(trips_in_force(*frames(spark, deliveries, rows))).collect()
+    assert any(row[-1] for row in expected) and Counter(map(tuple, got)) == Counter(expected)
+
+
+def test_bases_are_grouped_through_others(spark):
+    """Made-up affiliations: a chain of twenty bases, a pair in another month, and a base by itself."""
+    names = [f"B{k:02}" for k in range(21)]
+    random.Random(3).shuffle(names)
+    links = [(202101, a, f" {b.lower()}") for a, b in zip(names, names[1:])] * 2 + [(202102, "B00", "B20"), (202102, "B05", None), (202102, None, "B05"), (202102, "", "")]
+    schema = "yearmonth bigint, dispatching_base_num string, affiliated_base_number string"
+    got = redeliveries.base_groups(spark.createDataFrame(links, schema).withColumn("service", F.lit("fhv"))).collect()
+    chain = {(202101, name, "B00", 21, 40) for name in names}
+    assert set(map(tuple, got)) == chain | {(202102, "B00", "B00", 2, 1), (202102, "B20", "B00", 2, 1), (202102, "B05", "B05", 1, 1)}
+
+
 def test_no_deliveries(spark):
     nothing = spark.createDataFrame([], DELIVERIES), spark.createDataFrame([], TRIPS)
     layers = Layers(spark)

@@ -124,3 +124,8 @@ def peak_trips_on_road(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values of every raw column per service and file month."""
     return analytics.profile_raw_columns(TripInputs(spark, data_dir))
+
+
+def fare_benchmarks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Usual fares per trip and per hour between every two zones."""
+    return analytics.fare_benchmarks(TripInputs(spark, data_dir, as_of))

@@ -55,3 +55,8 @@ def run_check_suite(inputs: TripInputs, layers: Layers) -> DataFrame:
 def data_check_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All data checks as one suite; results are stored, then errors stop the run."""
     return run_check_suite(TripInputs(spark, data_dir, as_of).store_marts(), Layers(spark))
+
+
+def check_report_tables(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """NULLs, repeated keys and missing trips of the three reports."""
+    return quality.report_tables(TripInputs(spark, data_dir, as_of))

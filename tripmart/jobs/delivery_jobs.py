@@ -24,3 +24,13 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_affiliation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliated bases and licences that for-hire bases start or stop using between file months."""
     return redeliveries.base_affiliation_changes(trips_in_force(*delivered(spark, data_dir)))
+
+
+def fill_missing_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FHV trips in force, with the affiliated base that their dispatching base last used where it is missing."""
+    return redeliveries.fill_missing_affiliations(trips_in_force(*delivered(spark, data_dir)))
+
+
+def base_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of FHV bases joined by affiliation, with their bases and trips, per file month."""
+    return redeliveries.base_groups(trips_in_force(*delivered(spark, data_dir)))

@@ -405,3 +405,45 @@ def profile_raw_columns(inputs: TripInputs) -> DataFrame:
     return _union(profiles).select(
         "service", "yearmonth", "c.column_name", "row_count", (F.col("row_count") - F.col("c.filled")).alias("null_rows"), "c.distinct_values"
     )
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys``, interpolated linearly between neighbours; NULLs don't count.
+
+    Equal values are counted before they are sorted, and a group is read as a
+    sorted stream, so a group of any size fits. ``shares`` names each quantile.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.withColumns({"upto": F.sum("n").over(group.orderBy(value)), "total": F.sum("n").over(group)})
+
+    def at(place):
+        return F.max(F.when((F.col("upto") - F.col("n") <= place) & (place < F.col("upto")), F.col(value)))
+
+    quantiles = []
+    for name, share in shares.items():
+        place = (F.col("total") - 1) * F.lit(share)
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        quantiles.append((low + (high - low) * part).alias(name))
+    return placed.groupBy(*keys).agg(*quantiles)
+
+
+def fare_benchmarks(inputs: TripInputs) -> DataFrame:
+    """Quartiles of the fare, per trip and per hour under way, between every two zones, of trips paid by card or in cash."""
+    route = ["industry_type_id", "pickup_locationid", "dropoff_locationid"]
+    trips = _union([
+        inputs.valid(s).select(_industry(s), *route[1:], "payment_type", "pickup_datetime", "dropoff_datetime", F.col("fare_amount").cast("double").alias("fare"))
+        for s in ("yellow", "green")
+    ]).where("payment_type in (1, 2)")
+    hours = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / 3.6e9
+    amounts = {"fare": F.col("fare"), "hourly": F.when(hours > 0, F.col("fare") / hours)}
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), amount.alias("amount")) for kind, amount in amounts.items()])
+    listed = trips.select(*route, F.explode(kinds).alias("a")).select(*route, "a.*")
+    quartiles = exact_quantiles(listed, [*route, "kind"], "amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    counts = trips.groupBy(*route).agg(F.count("*").alias("p50")).select(*route, F.lit("trips").alias("kind"), F.lit(None).alias("p25"), "p50", F.lit(None).alias("p75"))
+
+    def of(kind: str, quartile: str):
+        return F.max(F.when(F.col("kind") == kind, F.col(quartile)))
+
+    columns = [of(kind, quartile).alias(f"{kind}_{quartile}") for kind in ("fare", "hourly") for quartile in ("p25", "p50", "p75")]
+    return quartiles.unionByName(counts).groupBy(*route).agg(of("trips", "p50").cast("long").alias("trips"), *columns)

@@ -8,10 +8,15 @@ metered tables.  ``check_suite`` runs them all and stops on an error.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import year_of
 from ..operators import checks
+from . import reports
 from .context import TripInputs
 from .staging import as_of_column
 
@@ -123,3 +128,31 @@ def suite(inputs: TripInputs) -> DataFrame:
     ]
     out = checks.union_all(parts)
     return out.withColumn("status", _status(F.col("failures"), F.col("severity")))
+
+
+def report_tables(inputs: TripInputs, baseline_year: int = 2019, current_year: int = 2021) -> DataFrame:
+    """Rows with a NULL, rows that share their key, and valid trips left out, for each of the three reports.
+
+    A report is read once: its rows are grouped by key, and all three numbers
+    follow from the groups.
+    """
+    trips, zones = inputs.trips(), inputs.zones
+    by_industry = reports.monthly_trips_by_industry(trips, zones, inputs.dim_industry_type(), baseline_year, current_year)
+    tables = {
+        "monthly_trips_by_industry": (by_industry, ["yearmonth", "industry_type"], "trip_count", year_of("yearmonth") == current_year),
+        "monthly_trips_by_zone_pair": (reports.monthly_trips_by_zone_pair(trips, zones), None, "trip_cnt", F.lit(True)),
+        "yearly_trips_by_zone_pair": (reports.yearly_trips_by_zone_pair(trips, zones), None, "trip_cnt", F.lit(True)),
+    }
+    # Trips that belong in a report count up, those that it counts down; nothing has to be joined.
+    found = [trips.agg(*[F.sum(F.when(due, F.col("trip_count"))).alias(name) for name, (*_, due) in tables.items()]).select(
+        F.explode(F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit("complete").alias("check_name"), F.col(name).alias("failures")) for name in tables])).alias("f")
+    ).select("f.*")]
+    for name, (report, key, counted, _) in tables.items():
+        incomplete = reduce(or_, (F.col(c).isNull() for c in report.columns)).cast("long")
+        keys = report.groupBy(*(key or [c for c in report.columns if c != counted])).agg(
+            F.count("*").alias("rows"), F.sum(incomplete).alias("nulls"), F.sum(counted).alias("trips")
+        )
+        totals = {"not_null": F.sum("nulls"), "unique": F.sum(F.when(F.col("rows") > 1, F.col("rows"))), "complete": -F.sum("trips")}
+        listed = F.explode(F.array(*[F.struct(F.lit(check).alias("check_name"), F.col(check).alias("failures")) for check in totals])).alias("f")
+        found.append(keys.agg(*[total.alias(check) for check, total in totals.items()]).select(F.lit(name).alias("table_name"), listed).select("table_name", "f.*"))
+    return reduce(DataFrame.unionByName, found).groupBy("table_name", "check_name").agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"))

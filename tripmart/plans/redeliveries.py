@@ -121,3 +121,60 @@ def base_affiliation_changes(in_force: DataFrame) -> DataFrame:
     compared = compared.where("month is not null and previous_yearmonth is not null")
     once = compared.groupBy("service", "base_num", F.col("month").alias("yearmonth"), "affiliation", "previous_yearmonth").agg(F.count("*").alias("uses"), F.first("change").alias("change"))
     return once.where("uses = 1").select("service", "base_num", "yearmonth", "affiliation", "previous_yearmonth", "change")
+
+
+def fill_missing_affiliations(in_force: DataFrame) -> DataFrame:
+    """FHV trips with the affiliated base that their dispatching base last used, where they came without one.
+
+    Only trips picked up no later count, the smallest base number if several
+    come from the same moment. A day's trips look at that day first; what the
+    days before it leave is one value per base and day. So the trips of a busy
+    base spread over as many tasks as it has days.
+    """
+    columns = ["delivery_id", *(c for c in TRIP_COLUMNS if c != "hvfhs_license_num")]
+    trips = in_force.where("service = 'fhv'").select(*columns, base_spelling("dispatching_base_num").alias("base"), base_spelling("affiliated_base_number").alias("own"))
+    placed = F.col("base").isNotNull() & F.col("pickup_datetime").isNotNull()
+    day = Window.partitionBy("base", "day")
+    known = trips.where(placed).withColumn("day", F.to_date("pickup_datetime"))
+    moments = known.where("own is not null").groupBy("base", "day", "pickup_datetime").agg(F.min("own").alias("used"))
+    last_of_day = moments.groupBy("base", "day").agg(F.max_by("used", "pickup_datetime").alias("day_end"))
+    days = known.select("base", "day").distinct().join(last_of_day, ["base", "day"], "left")
+    earlier = Window.partitionBy("base").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("base", "day", F.last("day_end", ignorenulls=True).over(earlier).alias("carried"))
+    # The smallest number of each moment, then the last moment up to the trip's own.
+    at_moment = known.withColumn("used", F.min("own").over(Window.partitionBy("base", "day", "pickup_datetime")))
+    today = at_moment.withColumn("today", F.last("used", ignorenulls=True).over(day.orderBy("pickup_datetime")))
+    filled = today.join(carried, ["base", "day"]).withColumn("found", F.coalesce("today", "carried"))
+    rest = trips.where(~placed).withColumn("found", F.lit(None).cast("string"))
+    every = filled.select(*columns, "own", "found").unionByName(rest.select(*columns, "own", "found"))
+    return every.select(*columns, F.coalesce("own", "found").alias("affiliation"), (F.col("own").isNull() & F.col("found").isNotNull()).alias("is_filled"))
+
+
+def base_groups(in_force: DataFrame) -> DataFrame:
+    """Groups of FHV bases that affiliation joins, directly or through others, in each file month.
+
+    Every base takes over the smallest base number among its neighbours' until
+    nothing changes; taking over that base's own group as well makes long
+    chains short. The graph has one edge per pair of bases and month, however
+    many trips there are.
+    """
+    checkpoint_dir(in_force.sparkSession)
+    rows = in_force.where("service = 'fhv'").select("yearmonth", base_spelling("dispatching_base_num").alias("a"), base_spelling("affiliated_base_number").alias("b"))
+    pairs = rows.groupBy("yearmonth", "a", "b").agg(F.count("*").alias("trips")).checkpoint()
+    both = pairs.where("a is not null and b is not null and a != b")
+    edges = both.select("yearmonth", "a", "b").union(both.select("yearmonth", "b", "a")).distinct().checkpoint()
+    bases = pairs.select("yearmonth", F.explode(F.array("a", "b")).alias("base_num")).where("base_num is not null").distinct()
+    groups = bases.withColumn("group_base", F.col("base_num")).checkpoint()
+    changed = True
+    while changed:
+        near = edges.join(groups.withColumnRenamed("base_num", "b"), ["yearmonth", "b"]).select("yearmonth", F.col("a").alias("base_num"), "group_base")
+        least = groups.union(near).groupBy("yearmonth", "base_num").agg(F.min("group_base").alias("group_base"))
+        above = least.select("yearmonth", F.col("base_num").alias("group_base"), F.col("group_base").alias("higher"))
+        moved = least.join(above, ["yearmonth", "group_base"]).select("yearmonth", "base_num", F.col("higher").alias("group_base")).checkpoint()
+        changed = bool(moved.exceptAll(groups).take(1))
+        groups = moved
+    trips = pairs.groupBy("yearmonth", F.col("a").alias("base_num")).agg(F.sum("trips").alias("trips"))
+    sizes = groups.join(trips, ["yearmonth", "base_num"], "left").groupBy("yearmonth", "group_base").agg(
+        F.count("*").alias("group_bases"), F.coalesce(F.sum("trips"), F.lit(0)).alias("group_trips")
+    )
+    return groups.join(sizes, ["yearmonth", "group_base"]).select("yearmonth", "base_num", "group_base", "group_bases", "group_trips")
