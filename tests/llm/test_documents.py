@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tripmart.llm import decontamination
 from tripmart.llm.decontamination import drop_leaks, find_leaks
 from tripmart.llm.language import identify_language, keep_languages, learn_languages
 from tripmart.llm.line_dedup import drop_shared_lines, keep_bitmaps
@@ -219,6 +222,44 @@ def test_toxicity_learns_insults_and_not_identity_terms(spark, nothing):
     assert {r["score"] for r in score_toxicity(probe, learn_toxicity(nothing, marked.limit(0))).collect()} == {0.5}
 
 
+def greedy_tiles(ours: list[str], theirs: list[str], least: int) -> list[int]:
+    """The longest match of free words becomes a tile, until none is long enough."""
+    free, tiles = ([True] * len(ours), [True] * len(theirs)), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(ours)):
+            for b in range(len(theirs)):
+                n = 0
+                while a + n < len(ours) and b + n < len(theirs) and free[0][a + n] and free[1][b + n] and ours[a + n] == theirs[b + n]:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        tiles.append(n)
+        free[0][a : a + n] = free[1][b : b + n] = [False] * n
+
+
+def test_both_ways_of_tiling_equal_the_plain_one(monkeypatch):
+    rng = random.Random(9)
+    for _ in range(60):
+        item, text = (" ".join(rng.choice("aab"[: rng.randint(1, 3)] + "cd") for _ in range(rng.randint(5, 40))) for _ in range(2))
+        expected = greedy_tiles(text.split(), item.split(), 3)
+        for most in (1 << 20, 0):
+            monkeypatch.setattr(decontamination, "SEED_PAIRS", max(most, 1))
+            found = [(sum(expected), len(expected))] if expected else []
+            assert [pair[2:] for pair in decontamination.Seeds([(1, item)], 3).pairs(pa.array([text]))] == found
+
+
+def test_repetitive_texts_need_little_memory():
+    seeds = decontamination.Seeds([(1, "la " * 1000), (2, "la la la la la di da")], 5)
+    tracemalloc.start()
+    found = sorted(seeds.pairs(pa.array(["la " * 100_000, "la la la la la di da"])))
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert found == [(0, 0, 1000, 1), (0, 1, 5, 1), (1, 0, 5, 1), (1, 1, 7, 1)]
+
+
 def test_benchmark_texts_are_found_in_any_order(spark, docs, nothing):
     rng = random.Random(6)
     item = " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))

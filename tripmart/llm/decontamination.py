@@ -27,6 +27,8 @@ MIN_MATCH = 5
 COVERAGE = 0.5
 #: Benchmark texts are sent to the executors in blocks of so many characters.
 BLOCK_CHARS = 4_000_000
+#: Most pairs of equal seeds that are listed at once. A text with more is tiled without listing them.
+SEED_PAIRS = 1 << 20
 _FILTER_BITS = 22
 
 
@@ -37,7 +39,8 @@ class Seeds:
         self.size, self.items = size, np.array([item for item, _ in items], dtype=np.int64)
         data, offsets = tx.utf8(pc.utf8_lower(pa.array([text for _, text in items], pa.string())))
         starts, ends, self.first = tx.word_spans(data, offsets)
-        hashes = tx.window_hashes(tx.span_hashes(data, starts, ends), size)
+        self.words = tx.span_hashes(data, starts, ends)
+        hashes = tx.window_hashes(self.words, size)
         place = np.flatnonzero(tx.within(self.first, size))
         order = np.argsort(hashes[place], kind="stable")
         self.place, self.hashes = place[order], hashes[place][order]
@@ -49,13 +52,32 @@ class Seeds:
         """(text number, item number, tiled words, tiles) for all texts that share a seed with an item."""
         data, offsets = tx.utf8(pc.utf8_lower(column))
         starts, ends, first = tx.word_spans(data, offsets)
-        hashes = tx.window_hashes(tx.span_hashes(data, starts, ends), self.size)
+        words = tx.span_hashes(data, starts, ends)
+        hashes = tx.window_hashes(words, self.size)
         at = np.flatnonzero(self.filter[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         keep = (high > low) & tx.within(first, self.size)[at]
-        at, low, count = at[keep], low[keep], (high - low)[keep]
-        if not len(at):
-            return
+        at, low, high = at[keep], low[keep], high[keep]
+        text = np.searchsorted(first, at, side="right") - 1
+        pairs = np.bincount(text, weights=high - low, minlength=len(first) - 1)
+        repetitive = pairs > SEED_PAIRS
+        for number in np.flatnonzero(repetitive):
+            yield from self._repetitive(int(number), words[first[number] : first[number + 1]], np.unique(low[text == number]))
+        part = np.where(repetitive, -1, np.cumsum(np.where(repetitive, 0, pairs)) // SEED_PAIRS)[text]
+        for number in np.unique(part[part >= 0]):
+            chosen = part == number
+            yield from self._listed(first, at[chosen], low[chosen], (high - low)[chosen])
+
+    def _repetitive(self, text: int, words: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``pairs`` of one text with many repeats; ``seeds`` has the first place of each seed that it shares."""
+        ends = np.searchsorted(self.hashes, self.hashes[seeds], "right")
+        items = np.unique(np.concatenate([self.owner[self.place[low:high]] for low, high in zip(seeds, ends)]))
+        for item in items.tolist():
+            tiled = tile_by_search(words, self.words[self.first[item] : self.first[item + 1]], self.size)
+            yield text, item, sum(tiled), len(tiled)
+
+    def _listed(self, first: np.ndarray, at: np.ndarray, low: np.ndarray, count: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``pairs`` from all pairs of equal seeds: ours at ``at``, theirs ``count`` from ``low`` on."""
         ours = np.repeat(at, count)
         theirs = self.place[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
         text, item = np.searchsorted(first, ours, side="right") - 1, self.owner[theirs]
@@ -94,6 +116,41 @@ def tile(matches: Iterator[tuple[int, int, int]], least: int) -> list[int]:
     return tiles
 
 
+def tile_by_search(ours: np.ndarray, theirs: np.ndarray, least: int) -> list[int]:
+    """What ``tile`` gives for two sequences of word hashes, in memory that grows with their lengths only.
+
+    The longest match of free words is searched by halving, with rolling
+    hashes of one window size at a time.
+    """
+    sides = [(tx.window_hasher(words), np.zeros(len(words), dtype=bool)) for words in (ours, theirs)]
+
+    def match(size: int) -> tuple[int, int] | None:
+        """The first places, here and then there, of an equal window of free words."""
+        free = []
+        for hasher, taken in sides:
+            used = tx.sums_before(taken)
+            place = np.flatnonzero(used[size:] == used[: len(used) - size])
+            free.append((place, hasher(size)[place]))
+        (here, mine), (there, other) = free
+        common = np.flatnonzero(np.isin(mine, other))
+        return (int(here[common[0]]), int(there[np.argmax(other == mine[common[0]])])) if len(common) else None
+
+    tiles, longest = [], min(len(ours), len(theirs))
+    while longest >= least:
+        found, low = match(longest), least
+        if not found:
+            high = longest
+            while low < high:
+                middle = (low + high) // 2
+                low, high = (middle + 1, high) if match(middle) else (low, middle)
+            longest = low - 1
+            continue
+        for (_, taken), start in zip(sides, found):
+            taken[start : start + longest] = True
+        tiles.append(longest)
+    return tiles
+
+
 def _blocks(benchmark: DataFrame, min_match: int, block_chars: int) -> Iterator[Seeds]:
     """Benchmark texts in blocks of bounded size; only one block at a time is on the driver."""
     items, chars = [], 0
@@ -115,7 +172,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     n_tiles, coverage. Tiles have ``min_match`` words or more, so shorter
     items are never found. Words are split at ASCII blanks and compared in
     lower case. Null texts and null item_ids match nothing; rows without
-    doc_id are reported with a null one. Documents stay where they are: every
+    doc_id are reported with a null one. Repeated rows are reported each, and
+    further columns are ignored. Documents stay where they are: every
     block of benchmark texts is sent to them.
     """
     context = docs.sparkSession.sparkContext

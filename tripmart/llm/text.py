@@ -7,7 +7,7 @@ six ASCII blanks (space and 0x09 to 0x0D); a null text is an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +135,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def window_hasher(words: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function from a size to the hashes of all windows of so many words, at the same cost for every size."""
+    up, down = _powers(_BASE, len(words) + 1), _powers(_BASE_INVERSE, len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[:-1], out=sums[1:])
+    return lambda size: mix((sums[size:] - sums[: len(sums) - size]) * down[: len(sums) - size])
+
+
 def within(first_word: np.ndarray, size: int) -> np.ndarray:
     """Which windows of ``size`` words lie in one text; one flag per start, as in ``window_hashes``."""
     total = int(first_word[-1])
