@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, data_dir) and returns what it keeps of
 ``docs``, with the columns of the documents table; the last returns the
-places of all tokens. ``run`` writes each stage's result before the next one
+places of all tokens. Repeated rows are treated alike up to the near-duplicate
+stage, and an empty table passes through. ``run`` writes each stage's result before the next one
 starts, so a lost executor or a stop costs one stage at most.
 """
 
@@ -22,30 +23,32 @@ from tripmart.session import checkpoint_dir, new_run_id
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; the rest is in one of the languages that ``docs`` itself teaches."""
+    """Drop documents without a letter, null texts too; the rest is in one of the languages that ``docs`` itself teaches."""
     return keep_languages(docs, learn_languages(docs))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines out that an earlier document has; every document stays, with ``n_chars`` counted anew."""
-    kept = drop_shared_lines(docs).select(docs.columns)
+    """Take lines out that an earlier document has; every row stays, a null text as an empty one, with ``n_chars`` counted anew."""
+    aside = {column: f"own {column}" for column in ("n_lines", "n_dropped") if column in docs.columns}
+    kept = drop_shared_lines(docs.withColumnsRenamed(aside)).drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({name: column for column, name in aside.items()}).select(docs.columns)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; texts without words, and rows without doc_id, all stay."""
     return drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark text."""
+    """Drop documents that hold a benchmark text; null texts and null benchmark items match nothing."""
     return drop_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences, with the tokenizer in the folder TOKENIZER_DIR."""
+    """Pack the documents into sequences, with the tokenizer in the folder TOKENIZER_DIR; a null text has an end token only."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
