@@ -8,6 +8,8 @@ into valid and quarantined rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,8 @@ def dedup_trips(raw: DataFrame, service) -> DataFrame:
     return dedup_rows(raw, spec.key_columns, spec.tiebreak_columns)
 
 
-def conform_trips(deduped: DataFrame, service) -> DataFrame:
-    """Rename, type and decode the survivors and add the stable ``tripid``."""
+def conform_trips(deduped: DataFrame, service, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename, type and decode the survivors and add the stable ``tripid``; columns in ``keep`` stay as they are."""
     spec = _spec(service)
     pickup, dropoff = F.col(spec.pickup), F.col(spec.dropoff)
     pu, do = F.col(spec.pickup_location), F.col(spec.dropoff_location)
@@ -71,7 +73,7 @@ def conform_trips(deduped: DataFrame, service) -> DataFrame:
         F.col("yearmonth").cast("long").alias("yearmonth"),
     ]
     if not spec.metered:
-        return deduped.select(*base, *[F.col(src).alias(dst) for dst, src in spec.carried])
+        return deduped.select(*base, *[F.col(src).alias(dst) for dst, src in spec.carried], *keep)
 
     def money(name):
         return F.col(name).cast(DECIMAL).alias(name)
@@ -103,7 +105,7 @@ def conform_trips(deduped: DataFrame, service) -> DataFrame:
         decode_rate_code(F.col("RatecodeID")).alias("final_rate_code_description"),
         decode_vendor(F.col("VendorID")).alias("lpep_provider"),
     ]
-    return deduped.select(*cols)
+    return deduped.select(*cols, *keep)
 
 
 def stage_trips(raw: DataFrame, service) -> DataFrame:

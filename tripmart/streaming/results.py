@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.validation import DROP, WARN
 from ..services import SERVICE_ORDER, SERVICES
-from .staging import clean, net_rows, read_changes, read_quarantine
+from .staging import CHANGE_COLUMNS, clean, conformed_changes, read_changes, read_quarantine, read_signed, still_live
 
 
 def _changes(spark: SparkSession, root: str, services) -> list[tuple[str, DataFrame]]:
@@ -33,8 +33,8 @@ def _union(frames):
 
 def deduplicated_trips(spark: SparkSession, root: str, service: str) -> DataFrame:
     """The live staged rows of one service (tags and change columns removed)."""
-    changes = read_changes(spark, root, service)
-    return net_rows(changes).drop(WARN, DROP, "fixes_applied", "origin_batch", "sign", "batch_id")
+    admitted = conformed_changes(read_signed(spark, root, service, 1), service)
+    return still_live(admitted, root, service).drop(*CHANGE_COLUMNS)
 
 
 def monthly_valid_counts(spark: SparkSession, root: str, services=SERVICE_ORDER) -> DataFrame:
@@ -78,9 +78,11 @@ def quarantined_trips(spark: SparkSession, root: str, services=SERVICE_ORDER) ->
     Read from the quarantine sink, less any row a smaller copy later replaced.
     """
     frames = []
-    for s, changes in _changes(spark, root, services):
-        gone = changes.where(F.col("sign") < 0).select("tripid", "origin_batch")
-        rows = read_quarantine(spark, root, s).join(gone, ["tripid", "origin_batch"], "left_anti")
+    for s in services:
+        sink = read_quarantine(spark, root, s)
+        if sink is None:
+            continue
+        rows = still_live(sink, root, s)
         frames.append(
             rows.select(
                 F.lit(s).alias("service"),
