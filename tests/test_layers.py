@@ -65,3 +65,14 @@ def test_staging_views_are_seen_by_other_sessions(spark, small_dir):
     other = spark.newSession()
     assert other.table("staging.stage_green_trips").count() == staged.count() > 0
     assert other.table("staging.stage_zones").count() == zones.count()
+
+
+def test_rows_that_come_by_month_are_written_where_they_are(spark, tmp_path):
+    """A table read by month and written by month again needs no shuffle, so every file comes from one reading task."""
+    layers = Layers(spark, str(tmp_path))
+    rows = spark.range(600).selectExpr("id", "cast(202101 + id % 3 as bigint) as yearmonth")
+    stored = layers.publish_table(rows, "grouped_test", "source", ["yearmonth"])
+    copied = layers.publish_table(stored.where("id >= 300"), "grouped_test", "copy", ["yearmonth"], grouped=True)
+    assert sorted(map(tuple, copied.collect())) == sorted((k, 202101 + k % 3) for k in range(300, 600))
+    files = [f for f in copied.inputFiles()]
+    assert len(files) <= len(stored.inputFiles()) and all(f.endswith(".zstd.parquet") for f in files)

@@ -47,6 +47,12 @@ def _tag(service: str):
     return job
 
 
+def store_valid(inputs: TripInputs, service: str, layers: Layers, layer: str = STAGING) -> DataFrame:
+    """Store the valid trips of one service by file month, as the tagged table that they are read from."""
+    valid = inputs.valid(service)
+    return layers.publish_table(valid, layer, f"valid_{service}_trips", ["yearmonth"], grouped=True).select(*valid.columns)
+
+
 def split_service(inputs: TripInputs, service: str, layers: Layers):
     """Store the valid and quarantine tables of one service and check the split.
 
@@ -54,7 +60,7 @@ def split_service(inputs: TripInputs, service: str, layers: Layers):
     read it.  Raises ``StagingMismatch`` if valid + quarantined != staged.
     """
     tagged = inputs.tagged(service)
-    valid = layers.publish_table(inputs.valid(service), STAGING, f"valid_{service}_trips")
+    valid = store_valid(inputs, service, layers)
     bad = layers.publish_table(inputs.quarantined(service), STAGING, f"quarantine_{service}_trips")
     staged_rows, valid_rows, bad_rows = tagged.count(), valid.count(), bad.count()
     if valid_rows + bad_rows != staged_rows:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..services import SERVICE_ORDER, SERVICES
 from ..session import as_of_text, checkpoint_dir, ensure_utc, new_run_id
-from ..sources.layers import STAGING, Layers
+from ..sources.layers import STAGING, Layers, rebalanced
 from ..sources.load import RAW_LAYER, ZONE_TABLE
 from ..sources.raw import conform_to_schema, read_raw_trips, read_zones
 from . import reports, staging, warehouse
@@ -37,20 +37,29 @@ class TripInputs:
     def raw(self, service: str) -> DataFrame:
         return self._get(("raw", service), lambda: read_raw_trips(self.spark, self.data_dir, service))
 
+    def use_raw(self, service: str, rows: DataFrame) -> None:
+        """Take ``rows`` for the service's raw trips, such as some of its months."""
+        self._memo[("raw", service)] = rows
+
     def staged(self, service: str) -> DataFrame:
         return self._get(("staged", service), lambda: staging.stage_trips(self.raw(service), service))
 
     def tagged(self, service: str) -> DataFrame:
         def build():
-            tagged = staging.tag_trips(self.staged(service), service, self.as_of)
-            if self.layers is not None:
-                # By file month, so that a later refresh writes its own months only.
-                stored = self.layers.publish_table(tagged, STAGING, f"tag_{service}_trips", ["yearmonth"])
-                tagged = stored.select(*tagged.columns)
-            return tagged
+            return staging.tag_trips(self.staged(service), service, self.as_of) if self.layers is None else self.store_tagged(service, self.layers)
 
         return self._get(("tagged", service), build)
 
+    def store_tagged(self, service: str, layers: Layers, layer: str = STAGING) -> DataFrame:
+        """The tagged table of one service, stored by file month, so that a later refresh writes its own months only.
+
+        Rows are brought together by month while they are raw: they are a
+        third as wide as the tagged ones.
+        """
+        survivors = rebalanced(staging.dedup_trips(self.raw(service), service), ["yearmonth"])
+        tagged = staging.tag_trips(staging.conform_trips(survivors, service), service, self.as_of)
+        return layers.publish_table(tagged, layer, f"tag_{service}_trips", ["yearmonth"], grouped=True).select(*tagged.columns)
+
     def valid(self, service: str) -> DataFrame:
         return self._get(("valid", service), lambda: staging.valid_trips(self.tagged(service)))
 

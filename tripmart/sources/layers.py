@@ -70,18 +70,22 @@ class Layers:
         name: str,
         partition_by: Sequence[str] = (),
         comments: Mapping[str, str] | None = None,
+        grouped: bool = False,
     ) -> DataFrame:
         """Write ``df`` as a new version of ``layer.name`` and switch to it.
 
-        ``comments`` describes columns, by their name in lower case.
+        ``comments`` describes columns, by their name in lower case. With
+        ``grouped``, the rows already come partition by partition (from a
+        table partitioned alike, or after ``rebalanced``) and are written
+        where they are. Files are packed with zstd, which halves hashed keys.
         """
         db = self.ensure(layer)
         parts = list(partition_by)
         schema = _with_parts_last(df, parts).schema
         path = self.version_path(db, name)
-        if parts:
+        if parts and not grouped:
             df = rebalanced(df, parts)
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet").option("compression", "zstd")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
