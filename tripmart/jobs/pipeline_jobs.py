@@ -48,7 +48,7 @@ def _build_marts(inputs: TripInputs, layers: Layers, baseline_year: int, current
         "dim_industry_type": layers.publish_table(inputs.dim_industry_type(), WAREHOUSE, "dim_industry_type"),
         "dim_zones": layers.publish_table(inputs.dim_zones(), WAREHOUSE, "dim_zones"),
         "fact_metered_trips": layers.publish_table(
-            inputs.fact_metered(), WAREHOUSE, "fact_metered_trips", ["yearmonth"]
+            inputs.fact_metered(), WAREHOUSE, "fact_metered_trips", ["yearmonth"], grouped=True
         ),
         "fact_for_hire_trips": layers.publish_table(
             inputs.fact_for_hire(), WAREHOUSE, "fact_for_hire_trips", ["yearmonth"]
