@@ -51,7 +51,7 @@ def _build_marts(inputs: TripInputs, layers: Layers, baseline_year: int, current
             inputs.fact_metered(), WAREHOUSE, "fact_metered_trips", ["yearmonth"], grouped=True
         ),
         "fact_for_hire_trips": layers.publish_table(
-            inputs.fact_for_hire(), WAREHOUSE, "fact_for_hire_trips", ["yearmonth"]
+            inputs.fact_for_hire(), WAREHOUSE, "fact_for_hire_trips", ["yearmonth"], grouped=True
         ),
     }
     # Later steps read the stored tables, not their plans.
