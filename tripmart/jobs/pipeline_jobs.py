@@ -13,7 +13,7 @@ from ..services import SERVICE_ORDER
 from ..sources.layers import REPORTING, STAGING, WAREHOUSE, Layers, layer_name
 from ..sources.load import load_delivered_files
 from .check_jobs import run_check_suite
-from .staging_jobs import split_service
+from .staging_jobs import split_service, store_valid
 
 
 def _stage_all(inputs: TripInputs, layers: Layers) -> dict:
@@ -141,11 +141,11 @@ def publish_layer_tables(
     add(st, "stage_zones", "view", layers.publish_view(inputs.zones, st, "stage_zones"))
     valid = {}
     for s in SERVICE_ORDER:
-        tagged = layers.publish_table(inputs.tagged(s), st, f"tag_{s}_trips", ["yearmonth"])
+        tagged = inputs.store_tagged(s, layers, st)
         add(st, f"stage_{s}_trips", "view", layers.publish_view(inputs.staged(s), st, f"stage_{s}_trips", source=f"tag_{s}_trips"))
         inputs._memo[("tagged", s)] = tagged
         add(st, f"tag_{s}_trips", "table", tagged)
-        valid[s] = layers.publish_table(inputs.valid(s), st, f"valid_{s}_trips")
+        valid[s] = store_valid(inputs, s, layers, st)
         add(st, f"valid_{s}_trips", "table", valid[s])
         add(st, f"quarantine_{s}_trips", "table", layers.publish_table(inputs.quarantined(s), st, f"quarantine_{s}_trips"))
     stored = StoredInputs(inputs, valid)
@@ -158,7 +158,8 @@ def publish_layer_tables(
         ("fact_metered_trips", stored.fact_metered(), ["yearmonth"]),
         ("fact_for_hire_trips", stored.fact_for_hire(), ["yearmonth"]),
     ):
-        add(wh, name, "table", layers.publish_table(df, wh, name, parts))
+        # Facts are partitioned like the valid trips that they are read from.
+        add(wh, name, "table", layers.publish_table(df, wh, name, parts, grouped=True))
     trips = stored.trips()
     add(rp, "monthly_trips_by_industry", "table", layers.publish_table(
         reports.monthly_trips_by_industry(trips, stored.zones, stored.dim_industry_type()), rp, "monthly_trips_by_industry"))
