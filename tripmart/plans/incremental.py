@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import refresh
+from ..operators.joins import on_days_of
 from ..operators.validation import keep_valid
 from ..services import SERVICE_ORDER, SERVICES
 from ..session import checkpoint_dir
@@ -88,6 +89,9 @@ def refresh_facts(
         fact = "fact_metered_trips" if SERVICES[s].metered else "fact_for_hire_trips"
         fresh = staging.stage_trips(new_raw[s], s)
         stored = layers.read(staging_layer, name) if layers.exists(staging_layer, name) else None
+        if stored is not None:
+            # Copies of a trip share its pickup time: no other stored trip can meet the delivery.
+            stored = on_days_of(stored, "pickup_datetime", new_raw[s], SERVICES[s].pickup)
         if stored is not None:
             fresh = first_deliveries(fresh, stored, months)
         # Cut the lineage: the writes below replace partitions of the table read above.
