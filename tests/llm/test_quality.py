@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from tripmart.llm import quality_ranking
 from tripmart.llm.quality_ranking import fit, learn_quality, rank_quality, text_features
 
 SCHEMA = "doc_id long, text string, score string, good int"
@@ -66,3 +67,15 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     together = text_features(pa.array(texts))
     for text, row in zip(texts, together):
         assert np.array_equal(text_features(pa.array([text], pa.string()))[0], row)
+
+
+def test_all_labelled_texts_are_learned_from_in_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(k, made_up(rng, k % 2 > 0), "s", 1) for k in range(600)]
+    docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(k, k % 2) for k in range(600)], "doc_id long, quality int")
+    features = text_features(pa.array([row[1] for row in rows])).astype("<f4").astype(float)
+    for block in (20_000, 150):
+        monkeypatch.setattr(quality_ranking, "BLOCK", block)
+        model = learn_quality(docs, labels)
+        assert np.allclose(model.middle, features.mean(axis=0)) and np.allclose(model.spread, features.std(axis=0) + 1e-3, atol=1e-4)
+        assert (model.strengths(features) >= model.mark).sum() == 300

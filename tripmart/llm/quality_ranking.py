@@ -4,24 +4,30 @@ A Bradley-Terry model gives every text a strength, linear in its features,
 such that the better text of a pair wins with probability
 1 / (1 + exp(worse - better)). It is fitted to pairs of labelled texts by
 logistic loss on the differences of their features. The mark that a text must
-reach is a quantile of the labelled texts' strengths.
+reach is a quantile of the labelled texts' strengths. All labelled texts take
+part: the executors compare them in blocks and sum up the slopes of the loss.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm import text as tx
+from tripmart.llm.store import checkpointed
+from tripmart.operators.joins import bounded_broadcast
 
-#: Most labelled texts that take part in training, chosen by a hash of their id.
-MAX_LABELLED = 20_000
+#: Labelled texts that are compared with each other in one task.
+BLOCK = 20_000
+#: Labels up to this number are sent to every task; more are joined by a shuffle.
+BROADCAST_LABELS = 5_000_000
 #: Texts of the other label that each labelled text is compared with.
 RIVALS = 4
 
@@ -74,56 +80,129 @@ def text_features(column: pa.Array) -> np.ndarray:
     return np.column_stack([np.sqrt(chars / length[:, None]), *shares])
 
 
-def fit(features: np.ndarray, good: np.ndarray, rivals: int = RIVALS, decay: float = 1e-3, steps: int = 25) -> QualityModel:
-    """The model under which good texts win most surely against the others, by Newton's method.
+def scale(features: np.ndarray, middle: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return np.clip((features - middle) / spread, -10, 10)
 
-    Every text meets ``rivals`` random texts of the other label. The mark is
-    the quantile of all strengths that leaves out as many texts as are not good.
-    """
-    middle, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    model = QualityModel(middle, spread, np.zeros(features.shape[1]), 0.0)
+
+def differences(scaled: np.ndarray, good: np.ndarray, rivals: int) -> np.ndarray:
+    """Better minus worse features, where every text meets ``rivals`` random texts of the other label."""
     sides = np.flatnonzero(good), np.flatnonzero(~good)
     if not all(len(side) for side in sides):
-        return model
+        return np.zeros((0, scaled.shape[1]))
     draw = np.random.Generator(np.random.PCG64(11))
     better = np.concatenate([np.repeat(sides[0], rivals), draw.choice(sides[0], rivals * len(sides[1]))])
     worse = np.concatenate([draw.choice(sides[1], rivals * len(sides[0])), np.repeat(sides[1], rivals)])
-    scaled = np.clip((features - middle) / spread, -10, 10)
-    difference, weights = scaled[better] - scaled[worse], np.zeros(features.shape[1])
+    return scaled[better] - scaled[worse]
+
+
+def loss_sums(difference: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums over pairs, one below the other: first and second derivatives of the loss, and the number of pairs."""
+    upset = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+    curve = (difference.T * (upset * (1 - upset))) @ difference
+    return np.vstack([-upset @ difference, curve, np.full(len(weights), len(difference))])
+
+
+def minimise(sums: Callable[[np.ndarray], np.ndarray], width: int, decay: float, steps: int) -> np.ndarray:
+    """The weights of least loss by Newton's method; ``sums`` gives ``loss_sums`` of all pairs."""
+    weights = np.zeros(width)
     for _ in range(steps):
-        upset = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = decay * weights - upset @ difference / len(difference)
-        curve = (difference.T * (upset * (1 - upset))) @ difference / len(difference) + decay * np.eye(len(weights))
+        total = sums(weights)
+        pairs = max(total[-1, 0], 1)
+        slope, curve = total[0] / pairs + decay * weights, total[1:-1] / pairs + decay * np.eye(width)
         step = np.linalg.solve(curve, slope)
-        weights -= step * min(1.0, 2 / max(1e-9, np.abs(step).max()))
+        weights = weights - step * min(1.0, 2 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-6:
             break
-    ranked = np.sort(scaled @ weights)
-    return QualityModel(middle, spread, weights, float(ranked[len(sides[1]) - 1 : len(sides[1]) + 1].mean()))
+    return weights
+
+
+def fit(features: np.ndarray, good: np.ndarray, rivals: int = RIVALS, decay: float = 1e-3, steps: int = 25) -> QualityModel:
+    """The model under which good texts win most surely against the others, for texts that fit in memory.
+
+    The mark is the quantile of all strengths that leaves out as many texts as are not good.
+    """
+    middle, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    if good.all() or not good.any():
+        return QualityModel(middle, spread, np.zeros(features.shape[1]), 0.0)
+    scaled, bad = scale(features, middle, spread), int((~good).sum())
+    difference = differences(scaled, good, rivals)
+    weights = minimise(lambda weights: loss_sums(difference, weights), features.shape[1], decay, steps)
+    return QualityModel(middle, spread, weights, float(np.sort(scaled @ weights)[bad - 1 : bad + 1].mean()))
+
 
+def value_at(values: DataFrame, rank: int, bins: int = 4096) -> float:
+    """The number at place ``rank`` (from 0) of the sorted column ``value``, found by counting ever narrower ranges."""
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        inside = values.where(F.col("value").between(low, high))
+        number = F.least(F.floor((F.col("value") - low) / ((high - low) / bins)), F.lit(bins - 1))
+        for part in sorted(inside.groupBy(number.alias("bin")).agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()):
+            if rank < part["n"]:
+                break
+            rank -= part["n"]
+        low, high = part["low"], part["high"]
+    return low
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
 
-    At most ``max_labelled`` labels take part, the first by a hash of their
-    id; this bounds what reaches the driver (50 numbers a text). Null labels
-    are left out. Unless both labels occur, all texts are equally good.
+def _unpacked(features: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(features), "<f4").reshape(len(features), -1).astype(float)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, decay: float = 1e-3, steps: int = 25) -> QualityModel:
+    """Learn from all of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
+
+    Null labels are left out. Unless both labels occur, all texts are equally
+    good. The driver gets sums only: about 16 kB for each block of texts and step.
     """
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(max_labelled)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.sliced(batches):
             packed = [row.tobytes() for row in text_features(part.column("text")).astype("<f4")]
-            yield pa.RecordBatch.from_arrays([part.column("good"), pa.array(packed, pa.binary())], ["good", "features"])
+            yield pa.RecordBatch.from_arrays([part.column("place"), part.column("good"), pa.array(packed, pa.binary())], ["place", "good", "features"])
+
+    labelled = docs.select("doc_id", "text").join(bounded_broadcast(chosen, BROADCAST_LABELS), "doc_id")
+    labelled = labelled.select(F.xxhash64("doc_id").alias("place"), "good", "text")
+    measured = checkpointed(labelled.mapInArrow(measure, "place long, good boolean, features binary"))
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                features = _unpacked(rows["features"])
+                yield pd.DataFrame({"n": [len(rows)], "good": [int(rows["good"].sum())], "sums": [features.sum(axis=0).tolist()], "squares": [(features**2).sum(axis=0).tolist()]})
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
-    rows = labelled.mapInArrow(measure, "good boolean, features binary").collect()
+    parts = measured.mapInPandas(moments, "n long, good long, sums array<double>, squares array<double>").collect()
     width = _CLASSES + 5
-    if not rows:
+    if not parts:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    features = np.frombuffer(b"".join(row["features"] for row in rows), "<f4").reshape(-1, width).astype(float)
-    return fit(features, np.array([row["good"] for row in rows]))
+    count, good = (sum(part[name] for part in parts) for name in ("n", "good"))
+    middle, square = (np.sum([part[name] for part in parts], axis=0) / count for name in ("sums", "squares"))
+    spread = np.sqrt(np.maximum(square - middle**2, 0)) + 1e-3
+    if good in (0, count):
+        return QualityModel(middle, spread, np.zeros(width), 0.0)
+
+    # Blocks are large enough to hold texts of both labels.
+    blocks = max(1, min(count // BLOCK, min(good, count - good) // 50))
+    blocked = measured.withColumn("block", F.pmod("place", F.lit(blocks)))
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def compare(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["place", "features"])
+            difference = differences(scale(_unpacked(rows["features"]), middle, spread), rows["good"].to_numpy(bool), RIVALS)
+            return pd.DataFrame({"sums": [loss_sums(difference, weights).tobytes()]})
+
+        found = blocked.groupBy("block").applyInPandas(compare, "sums binary").collect()
+        return np.sum([np.frombuffer(row["sums"]).reshape(width + 2, width) for row in found], axis=0)
+
+    model = QualityModel(middle, spread, minimise(sums, width, decay, steps), 0.0)
+
+    def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"value": model.strengths(_unpacked(rows["features"])) if len(rows) else []}, dtype=float)
+
+    values = checkpointed(measured.mapInPandas(strengths, "value double"))
+    mark = (value_at(values, count - good - 1) + value_at(values, count - good)) / 2
+    return QualityModel(middle, spread, model.weights, mark)
 
 
 def rank_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
