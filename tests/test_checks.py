@@ -37,6 +37,14 @@ def test_rows_without_a_parent_are_counted_and_missing_values_are_not(spark, tri
     assert tuple(found) == ("t", "zone", "zones", 2, "warn")
 
 
+def test_columns_with_one_growing_parent_are_grouped_once_and_not_joined(spark, trips):
+    parent = spark.createDataFrame([(7,), (7,), (1,), (None,)], "id bigint")
+    found = checks.check_shared_parent([(trips, "t", "zone"), (trips, "t", "tripid"), (trips.limit(0), "u", "zone")], parent, "p", "id")
+    assert [tuple(r) for r in found.collect()] == [("t", "zone", "p", 3, "warn"), ("t", "tripid", "p", 2, "warn"), ("u", "zone", "p", 0, "warn")]
+    plan = checks.check_relationship(trips, "t", "zone", parent, "p", "id", small_parent=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+
+
 def test_expressions_fail_on_false_and_not_on_missing_values(trips):
     spec = [("fare", "not_null", None), ("fare", "expression", F.col("fare") >= 0)]
     assert [r["failing_rows"] for r in checks.check_expressions(trips, "t", spec).collect()] == [1, 1]

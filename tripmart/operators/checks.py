@@ -33,10 +33,9 @@ def check_not_null(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
-def parent_keys(parent: DataFrame, field: str, small_parent: bool = True) -> DataFrame:
+def parent_keys(parent: DataFrame, field: str) -> DataFrame:
     """Distinct key values of a parent, marked for broadcast if proven small."""
-    keys = parent.select(F.col(field).alias("_value")).distinct()
-    return bounded_broadcast(keys) if small_parent else keys
+    return bounded_broadcast(parent.select(F.col(field).alias("_value")).distinct())
 
 
 def check_relationship(
@@ -54,14 +53,14 @@ def check_relationship(
 
     The child is first reduced to one row per value (partial aggregation),
     so the anti join only sees distinct keys.  Small parents are broadcast
-    after a size check; a parent that grows with the data is shuffled.
-    ``keys`` (from ``parent_keys``) lets several checks share one prepared
-    key set and its size check.
+    after a size check; for one that grows with the data see
+    ``check_shared_parent``.  ``keys`` (from ``parent_keys``) lets several
+    checks share one prepared key set and its size check.
     """
+    if not small_parent:
+        return check_shared_parent([(child, table, column)], parent, parent_table, field, severity)
     values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).count()
-    if keys is None:
-        keys = parent_keys(parent, field, small_parent)
-    orphans = values.join(keys, "_value", "left_anti")
+    orphans = values.join(parent_keys(parent, field) if keys is None else keys, "_value", "left_anti")
     return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("orphan_rows")).select(
         F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),
@@ -71,6 +70,27 @@ def check_relationship(
     )
 
 
+def check_shared_parent(
+    children: Sequence[tuple[DataFrame, str, str]], parent: DataFrame, parent_table: str, field: str, severity: str = "warn"
+) -> DataFrame:
+    """``check_relationship`` of every ``(child, table, column)`` with one parent that grows with the data.
+
+    The values of all columns and of the parent are grouped once, and a group
+    without a parent row counts its orphans.  No side is sorted or held for a
+    join, so a task needs memory for the groups of its partition only.
+    """
+    sides = [parent.select(F.col(field).alias("_value"), F.lit(-1).alias("_side"))]
+    sides += [child.select(F.col(column).alias("_value"), F.lit(i).alias("_side")) for i, (child, _, column) in enumerate(children)]
+    counts = [F.count_if(F.col("_side") == i).alias(f"c{i}") for i in range(len(children))]
+    groups = union_all(sides).where(F.col("_value").isNotNull()).groupBy("_value").agg(F.min("_side").alias("_first"), *counts)
+    orphans = groups.where(F.col("_first") >= 0).agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("long").alias(f"c{i}") for i in range(len(children))])
+    rows = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent_table).alias("parent_table"), F.col(f"c{i}").alias("orphan_rows"))
+        for i, (_, table, column) in enumerate(children)
+    ]
+    return orphans.select(F.explode(F.array(*rows)).alias("r")).select("r.*", F.lit(severity).alias("severity"))
+
+
 def check_expressions(df: DataFrame, table: str, checks: Sequence[tuple[str, str, object]]) -> DataFrame:
     """Rows failing each ``(column, check_name, predicate)``, all in one pass.
 

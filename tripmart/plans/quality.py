@@ -42,32 +42,29 @@ def not_null_keys(inputs: TripInputs) -> DataFrame:
 
 
 def fact_relationships(inputs: TripInputs) -> DataFrame:
-    out = []
-    dims = {
-        "dim_zones": (inputs.dim_zones(), "locationid", True),
-        "dim_datetime": (inputs.dim_datetime(), "datetime_id", False),
-        "dim_industry_type": (inputs.dim_industry_type(), "industry_type_id", True),
-        "dim_trip_status": (inputs.dim_trip_status(), "trip_status_id", True),
-        "dim_base_num_sr": (inputs.dim_base_num_sr(), "base_num_sr_id", True),
+    small = {
+        "dim_zones": (inputs.dim_zones(), "locationid"),
+        "dim_industry_type": (inputs.dim_industry_type(), "industry_type_id"),
+        "dim_trip_status": (inputs.dim_trip_status(), "trip_status_id"),
+        "dim_base_num_sr": (inputs.dim_base_num_sr(), "base_num_sr_id"),
     }
     plan = [
         ("pickup_locationid", "dim_zones"),
         ("dropoff_locationid", "dim_zones"),
-        ("pickup_datetime_id", "dim_datetime"),
-        ("dropoff_datetime_id", "dim_datetime"),
         ("industry_type_id", "dim_industry_type"),
     ]
-    prepared = {name: checks.parent_keys(pdf, field, small) for name, (pdf, field, small) in dims.items()}
+    prepared = {name: checks.parent_keys(pdf, field) for name, (pdf, field) in small.items()}
+    out, times = [], []
     for table, fact, own in (
         ("fact_metered_trips", inputs.fact_metered(), ("trip_status_id", "dim_trip_status")),
         ("fact_for_hire_trips", inputs.fact_for_hire(), ("base_num_sr_id", "dim_base_num_sr")),
     ):
+        times += [(fact, table, column) for column in ("pickup_datetime_id", "dropoff_datetime_id")]
         for column, parent in plan + [own]:
-            pdf, field, small = dims[parent]
-            out.append(
-                checks.check_relationship(fact, table, column, pdf, parent, field, "warn", small, prepared[parent])
-            )
-    return checks.union_all(out)
+            pdf, field = small[parent]
+            out.append(checks.check_relationship(fact, table, column, pdf, parent, field, keys=prepared[parent]))
+    # The datetime dimension grows with the facts: all columns that refer to it are checked together.
+    return checks.union_all([*out, checks.check_shared_parent(times, inputs.dim_datetime(), "dim_datetime", "datetime_id")])
 
 
 def raw_expectations(inputs: TripInputs) -> DataFrame:
