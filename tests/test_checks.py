@@ -45,6 +45,14 @@ def test_columns_with_one_growing_parent_are_grouped_once_and_not_joined(spark,
     assert "Join" not in plan and "Sort" not in plan
 
 
+def test_facts_are_read_from_the_stored_valid_trips(spark, small_dir):
+    inputs = TripInputs(spark, small_dir, "2022-01-01 00:00:00")
+    planned = inputs.fact_for_hire()
+    stored = inputs.store_marts().fact_for_hire()
+    assert {f.split("/")[-2] for f in stored.inputFiles()} == {"valid_fhv", "valid_fhvhv"}
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(map(repr, map(tuple, planned.collect())))
+
+
 def test_expressions_fail_on_false_and_not_on_missing_values(trips):
     spec = [("fare", "not_null", None), ("fare", "expression", F.col("fare") >= 0)]
     assert [r["failing_rows"] for r in checks.check_expressions(trips, "t", spec).collect()] == [1, 1]

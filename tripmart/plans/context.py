@@ -109,19 +109,22 @@ class TripInputs:
         return warehouse.dim_zones(self.zones)
 
     def store_marts(self) -> TripInputs:
-        """Write valid trips, dimensions and facts once, for jobs that read them many times.
+        """Write valid trips and dimensions once, for jobs that read them many times.
 
         They go to a new folder beside the checkpoints, as Parquet, so that
-        each later read takes only the columns it needs.
+        each later read takes only the columns it needs. Facts are not written:
+        each of their columns follows from the stored valid trip itself.
         """
         folder = f"{checkpoint_dir(self.spark)}/marts-{new_run_id()}"
         steps = {("valid", s): partial(self.valid, s) for s in SERVICE_ORDER}
-        marts = (self.dim_datetime, self.dim_trip_status, self.dim_base_num_sr, self.fact_metered, self.fact_for_hire)
+        marts = (self.dim_datetime, self.dim_trip_status, self.dim_base_num_sr)
         steps.update({mart.__name__: mart for mart in marts})
         for key, build in steps.items():
             path = f"{folder}/{key if isinstance(key, str) else '_'.join(key)}"
             build().write.parquet(path)
             self._memo[key] = self.spark.read.parquet(path)
+        for fact in ("fact_metered", "fact_for_hire", "trips"):  # planned anew, from the stored trips
+            self._memo.pop(fact, None)
         return self
 
     def trips(self) -> DataFrame:
