@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.plans import flow_rank, reports
+from tripmart.plans import analytics, flow_rank, reports
 from tripmart.plans.context import TripInputs
 from tripmart.sources.layers import Layers
 
@@ -69,3 +69,8 @@ def test_flow_rank_that_has_not_settled_is_an_error(spark):
     nodes = spark.createDataFrame([(1,), (2,), (3,)], "locationid bigint")
     with pytest.raises(ArithmeticError, match="after 2 steps"):
         flow_rank.zone_flow_rank(trips, nodes, max_steps=2, steps_per_check=2)
+
+
+def test_column_profile_groups_each_column_by_itself(spark, small_dir):
+    """Counting all columns in one grouping would copy every row once per column."""
+    assert "Expand" not in _plan(analytics.profile_raw_columns(TripInputs(spark, small_dir)))

@@ -391,19 +391,23 @@ def peak_trips_on_road(inputs: TripInputs) -> DataFrame:
 def profile_raw_columns(inputs: TripInputs) -> DataFrame:
     """Rows, NULLs and exact numbers of distinct values of every raw column, per service and file month.
 
-    All columns of a table are counted in one scan. -0.0 counts as 0.0 and all
-    NaN as one value; text is compared exactly.
+    Each column is grouped by its own values, so a task holds those of one
+    column and not of a whole table. -0.0 counts as 0.0 and all NaN as one
+    value; text is compared exactly.
     """
-    profiles = []
+    values = []
     for s in SERVICE_ORDER:
         raw = inputs.raw(s)
-        columns = [c for c in raw.columns if c.lower() != "yearmonth"]
-        counts = [F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(c) for c in columns]
-        by_month = raw.groupBy("yearmonth").agg(F.count("*").alias("row_count"), *counts)
-        listed = F.explode(F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), f"{c}.filled", f"{c}.distinct_values") for c in columns]))
-        profiles.append(by_month.select(F.lit(s).alias("service"), "yearmonth", "row_count", listed.alias("c")))
-    return _union(profiles).select(
-        "service", "yearmonth", "c.column_name", "row_count", (F.col("row_count") - F.col("c.filled")).alias("null_rows"), "c.distinct_values"
+        for c in raw.columns:
+            if c.lower() == "yearmonth":
+                continue
+            groups = raw.groupBy("yearmonth", F.col(c).alias("value")).agg(F.count("*").alias("n"))
+            filled = F.col("value").isNotNull().alias("filled")
+            values.append(groups.select(F.lit(s).alias("service"), "yearmonth", F.lit(c.lower()).alias("column_name"), "n", filled))
+    return _union(values).groupBy("service", "yearmonth", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("filled"), 0).otherwise(F.col("n"))).alias("null_rows"),
+        F.count_if("filled").alias("distinct_values"),
     )
 
 
