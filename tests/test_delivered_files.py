@@ -67,6 +67,18 @@ def test_stream_takes_files_last_written_long_ago(spark, tmp_path):
     assert stream.landed().count() == 2
 
 
+def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
+    inbox, landed = tmp_path / "inbox", tmp_path / "landed"
+    inbox.mkdir()
+    for month in range(1, 7):
+        deliver(inbox, f"2021-{month:02}", FHV, ROW)
+    for name, size, batches in (("few", {}, 1), ("many", {"bytes_per_batch": 1}, 6)):
+        stream = TripFileStream(spark, str(landed / name), str(inbox))
+        stream.start(f"{inbox}/*.csv", str(tmp_path / name), **size).awaitTermination()
+        assert len([p for p in (tmp_path / name / "commits").iterdir() if p.name.isdigit()]) == batches
+        assert stream.landed().count() == 6
+
+
 def test_every_delivered_column_reaches_the_valid_trips(spark, tmp_path):
     header = (
         "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,"

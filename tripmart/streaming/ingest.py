@@ -6,7 +6,8 @@ Parquet folder partitioned by a per-file id, and each batch overwrites only
 the partitions of its own files, so a batch replayed after a restart lands
 the same rows again and never twice.  The stream's checkpoint records which
 files were taken, so a file arriving again under the same path is not
-read a second time.
+read a second time.  A micro-batch takes files up to a total size: each has
+fixed costs, so a backlog of many small files is caught up in few of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from ..sources.ingest import file_headers, number_lines, parse_trip_lines, repor
 OVERWRITE_MODE = "partitionOverwriteMode"
 # Files may be delivered long after they were last written, so none is too old to be read.
 MAX_FILE_AGE = "36500d"
+# Size of the delivered files that one micro-batch takes (at least one file).
+BYTES_PER_BATCH = 1 << 30
 
 
 def file_id(path_col) -> F.Column:
@@ -46,10 +49,10 @@ class TripFileStream:
             .parquet(self.landing_dir)
         )
 
-    def start(self, glob: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    def start(self, glob: str, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
         source = (
             self.spark.readStream.format("text")
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .option("maxFileAge", MAX_FILE_AGE)
             .option("lineSep", "\n")
             .load(glob)
