@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tripmart.operators.refresh import stored_partitions
-from tripmart.plans import incremental
+from tripmart.plans import incremental, staging
 from tripmart.plans.context import TripInputs
-from tripmart.services import SERVICE_ORDER
+from tripmart.services import SERVICE_ORDER, SERVICES
+from tripmart.session import checkpoint_dir
 from tripmart.sources.layers import Layers
 
 AS_OF = "2022-06-01 00:00:00"
@@ -42,3 +43,26 @@ def test_copy_from_an_earlier_month_takes_the_place_of_the_stored_one(spark):
     incremental.withdraw_trips(layers, "late_test", "trips", withdrawn.checkpoint())
     assert sorted(tuple(r) for r in layers.read("late_test", "trips").collect()) == [("b", 202104), ("c", 202104)]
     assert stored_partitions(layers, "late_test", "trips", "yearmonth") == [202104]
+
+
+def test_refresh_moves_raw_rows_and_stored_keys_only(spark, small_dir):
+    """A delivery's rows are compared with stored trips and among themselves in one exchange, before they get their ids."""
+    inputs = TripInputs(spark, small_dir, AS_OF)
+    spec = SERVICES["fhvhv"]
+    raw, months = inputs.raw("fhvhv"), [202107, 202108]
+    checkpoint_dir(spark)
+    new, stored = raw.where(F.col("yearmonth").isin(months)), staging.dedup_trips(raw.where("yearmonth < 202107"), spec)
+    fresh = incremental.first_deliveries(new, stored.checkpoint(), months, spec.key_columns, spec.tiebreak_columns)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    expected = staging.dedup_trips(raw.where("yearmonth <= 202108"), spec).where(F.col("yearmonth").isin(months))
+    assert fresh.count() == expected.count() > 0
+    assert fresh.exceptAll(expected.select(*fresh.columns)).count() == 0
+
+
+def test_refreshed_month_is_written_in_one_file_and_packed_like_the_others(spark, small_dir):
+    inputs, layers = TripInputs(spark, small_dir, AS_OF), Layers(spark)
+    for part in ("yearmonth < 202107", "yearmonth between 202107 and 202109"):
+        incremental.refresh_facts(layers, {s: inputs.raw(s).where(part) for s in SERVICE_ORDER}, AS_OF, "packed_staging", "packed_dwh")
+    files = layers.read("packed_staging", "tag_fhvhv_trips").where("yearmonth = 202108").inputFiles()
+    assert len(files) == 1 and files[0].endswith(".zstd.parquet")

@@ -14,15 +14,18 @@ A delivery holds its file months whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import refresh
+from ..operators.dedup import dedup_rows
 from ..operators.joins import on_days_of
 from ..operators.validation import keep_valid
 from ..services import SERVICE_ORDER, SERVICES
 from ..session import checkpoint_dir
-from ..sources.layers import STAGING, WAREHOUSE, Layers
+from ..sources.layers import STAGING, WAREHOUSE, Layers, rebalanced
 from . import staging, warehouse
 
 FACT_KEY_COLUMNS = (
@@ -35,6 +38,9 @@ FACT_KEY_COLUMNS = (
     "trip_count",
 )
 
+# The grouping values of a trip in the tagged tables, in the order of a service's key columns.
+STAGED_KEYS = ("pickup_datetime", "dropoff_datetime", "pickup_locationid", "dropoff_locationid")
+
 
 def delivered_months(new_raw: dict[str, DataFrame]) -> list[int]:
     """File months present in a delivery (a short list: one entry per month)."""
@@ -45,11 +51,19 @@ def delivered_months(new_raw: dict[str, DataFrame]) -> list[int]:
     return sorted({r.yearmonth for r in months.distinct().collect()})
 
 
-def first_deliveries(staged_new: DataFrame, stored: DataFrame, months: list[int]) -> DataFrame:
-    """Survivors of a new delivery whose trip no earlier file month delivered."""
-    others = stored.where(~F.col("yearmonth").isin(months)).select("tripid", F.col("yearmonth").alias("stored_month"))
-    earlier = (staged_new["tripid"] == others["tripid"]) & (others["stored_month"] < staged_new["yearmonth"])
-    return staged_new.join(others, earlier, "left_anti")
+def first_deliveries(
+    new: DataFrame, stored: DataFrame, months: list[int], keys: Sequence[str] = ("tripid",), order: Sequence[str] = ("yearmonth",)
+) -> DataFrame:
+    """The smallest row by ``order`` of each trip of a new delivery that no earlier file month delivered.
+
+    ``keys`` tell trips apart, and ``order`` begins with the file month.
+    Stored trips compete as rows of their keys and month alone, so that rows
+    move once, for repeats within the delivery and earlier deliveries alike.
+    """
+    others = stored.where(~F.col("yearmonth").isin(months) & (F.col("yearmonth") < max(months, default=0)))
+    held = others.select(*keys, "yearmonth", F.lit(True).alias("_held"))
+    rows = new.withColumn("_held", F.lit(False)).unionByName(held, allowMissingColumns=True)
+    return dedup_rows(rows, keys, order).where(~F.col("_held")).drop("_held")
 
 
 def displaced_trips(fresh: DataFrame, stored: DataFrame, months: list[int]) -> DataFrame:
@@ -85,18 +99,22 @@ def refresh_facts(
     checkpoint_dir(layers.spark)
     valid = {}
     for s in SERVICE_ORDER:
-        name = f"tag_{s}_trips"
-        fact = "fact_metered_trips" if SERVICES[s].metered else "fact_for_hire_trips"
-        fresh = staging.stage_trips(new_raw[s], s)
-        stored = layers.read(staging_layer, name) if layers.exists(staging_layer, name) else None
-        if stored is not None:
+        spec, name = SERVICES[s], f"tag_{s}_trips"
+        fact = "fact_metered_trips" if spec.metered else "fact_for_hire_trips"
+        later = []
+        if layers.exists(staging_layer, name):
             # Copies of a trip share its pickup time: no other stored trip can meet the delivery.
-            stored = on_days_of(stored, "pickup_datetime", new_raw[s], SERVICES[s].pickup)
-        if stored is not None:
-            fresh = first_deliveries(fresh, stored, months)
-        # Cut the lineage: the writes below replace partitions of the table read above.
+            stored = on_days_of(layers.read(staging_layer, name), "pickup_datetime", new_raw[s], spec.pickup)
+            as_raw = stored.withColumnsRenamed(dict(zip(STAGED_KEYS, spec.key_columns)))
+            fresh = first_deliveries(new_raw[s], as_raw, months, spec.key_columns, spec.tiebreak_columns)
+            later = [m for m in refresh.stored_partitions(layers, staging_layer, name, "yearmonth") if m > min(months, default=m)]
+        else:
+            fresh = staging.dedup_trips(new_raw[s], s)
+        # Brought together by month while they are raw, which is a third as wide; all tables below are written from these rows.
+        # The lineage is cut, as the writes replace partitions of the table read above.
+        fresh = staging.conform_trips(rebalanced(fresh, ["yearmonth"]), s)
         tagged = staging.tag_trips(fresh, s, as_of_text).checkpoint()
-        if stored is not None:
+        if set(later) - set(months):
             withdrawn = displaced_trips(tagged, stored, months).checkpoint()
             withdraw_trips(layers, staging_layer, name, withdrawn)
             withdraw_trips(layers, warehouse_layer, fact, withdrawn)
@@ -111,10 +129,10 @@ def refresh_facts(
 
 
 def _replace_months(layers: Layers, df: DataFrame, layer: str, name: str, months: list[int]) -> DataFrame:
-    """Make ``df`` the stored rows of the delivered months, also where a month has none left."""
+    """Make ``df``, which comes month by month, the stored rows of the delivered months, also where a month has none left."""
     if not layers.exists(layer, name):
-        return layers.publish_table(df, layer, name, ["yearmonth"])
-    refresh.replace_partitions(layers, df, layer, name, "yearmonth", months)
+        return layers.publish_table(df, layer, name, ["yearmonth"], grouped=True)
+    refresh.replace_partitions(layers, df, layer, name, "yearmonth", months, grouped=True)
     return layers.read(layer, name)
 
 

@@ -56,7 +56,8 @@ def dim_datetime(valid: dict[str, DataFrame]) -> DataFrame:
     """Every distinct pickup or dropoff second of a valid trip.
 
     Grows with the facts (one row per observed second), so it is built with
-    a shuffled distinct and never broadcast.
+    a shuffled distinct and never broadcast. Each partition is in order of
+    time, so that stored files pack well.
     """
     stamps = None
     for df in valid.values():
@@ -68,7 +69,7 @@ def dim_datetime(valid: dict[str, DataFrame]) -> DataFrame:
         epoch_key("datestamptime").alias("datetime_id"),
         "datestamptime",
         *[parts[k].alias(k) for k in ("year", "month", "day", "hour", "minute", "weekday")],
-    )
+    ).sortWithinPartitions("datetime_id")
 
 
 def dim_trip_status(valid_green: DataFrame, valid_yellow: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ class Layers:
             )
 
         partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        self.spark.sql(f"CREATE TABLE `{db}`.`{version}` ({columns(True)}) USING parquet{partitioned} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE `{db}`.`{version}` ({columns(True)}) USING parquet OPTIONS ('compression' = 'zstd'){partitioned} LOCATION '{path}'")
         if parts:
             self.spark.sql(f"ALTER TABLE `{db}`.`{version}` RECOVER PARTITIONS")
         shown = self._properties(db, name) if self.exists(db, name) else {}
